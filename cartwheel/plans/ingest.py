@@ -35,3 +35,11 @@ def write_sample_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_growth(events(spark, data_dir), sampling.LADDER, seed=777)
+
+
+# Reference SQL (DuckDB dialect).
+RECONCILE_COUNTS_SQL = f"""
+WITH d AS (SELECT source_file, (line <> '' AND line <> '{landing.HEADER}') AS data FROM raw_event_lines)
+SELECT source_file AS input, count(*) FILTER (WHERE data) AS rows FROM d GROUP BY source_file
+UNION ALL SELECT 'sum', count(*) FILTER (WHERE data) FROM d
+UNION ALL SELECT 'merged', count(*) FILTER (WHERE data) FROM d"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, factors, features, interactions, recommend, similarity
+from cartwheel.plans.features import (CAPPED_EVENTS_CTE, ENRICHED_EVENTS_CTE,
+                                      SMOOTHED_PRODUCTS_CHAIN, USER_FEATURES_CTE, with_ctes)
 from cartwheel.plans.tables import events, table, table_path
 from cartwheel.sources.events import write_table
 from cartwheel.storage import job_dir
@@ -140,3 +142,151 @@ def hybrid_recommendations(spark, data_dir):
     return recommend.hybrid_recommendations(table(spark, data_dir, "rec_requests"),
                                             rerank_similar_items(spark, data_dir),
                                             rerank_user_candidates(spark, data_dir), k=10)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Vector
+# sums fold left to right, as the Spark expressions do, so exact ties stay ties.
+
+_DOT = ("list_reduce(list_transform(list_zip(CAST({a} AS DOUBLE[]), CAST({b} AS DOUBLE[])), "
+        "lambda z: z[1] * z[2]), lambda x, y: x + y)")
+_DIST = ("sqrt(list_reduce(list_transform(list_zip({a}, {b}), lambda z: (z[1] - z[2]) * (z[1] - z[2])), "
+         "lambda x, y: x + y))")
+
+RECENCY_CTE = """rw AS (
+  SELECT *, pow(0.5, recency / 20) AS recency_coef FROM (
+    SELECT *, (epoch_us((SELECT max(event_time) FROM capped)) - epoch_us(event_time))
+              / 86400000000.0 AS recency
+    FROM capped))"""
+
+MATRIX_CTE = """m AS (
+  SELECT user_id, product_id, views, carts, purchases,
+         least(2, log10(1 + 0.1 * views + 0.3 * carts + 1.0 * purchases)) AS interaction
+  FROM (SELECT user_id, product_id,
+               sum(CASE WHEN event_type = 'view' THEN recency_coef ELSE 0 END) AS views,
+               sum(CASE WHEN event_type = 'cart' THEN recency_coef ELSE 0 END) AS carts,
+               sum(CASE WHEN event_type = 'purchase' THEN recency_coef ELSE 0 END) AS purchases
+        FROM rw WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
+          AND event_type IN ('view', 'cart', 'purchase')
+        GROUP BY user_id, product_id))"""
+
+SPLIT_CTE = """split AS (
+  SELECT user_id, product_id, interaction,
+         CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(user_id AS VARCHAR) || ':'
+                                            || CAST(product_id AS VARCHAR)), 1, 8)) AS BIGINT)
+                   / 4294967296.0 < 0.8 THEN 'train' ELSE 'test' END AS split
+  FROM m)"""
+
+VECTORS_CTE = """vec AS (
+  SELECT product_id,
+         CASE WHEN norm = 0 THEN list_transform(features, lambda x: 0.0)
+              ELSE list_transform(features, lambda x: CAST(x AS DOUBLE) / norm) END AS vector,
+         norm = 0 AS is_zero
+  FROM (SELECT *, sqrt(list_reduce(list_transform(features, lambda x: CAST(x AS DOUBLE) * CAST(x AS DOUBLE)),
+                                   lambda x, y: x + y)) AS norm
+        FROM product_factors))"""
+
+SIMILAR_CTE = f"""sim AS (
+  SELECT anchor_id, CAST(r AS INTEGER) AS rank, product_id, distance FROM (
+    SELECT anchor_id, product_id, distance,
+           row_number() OVER (PARTITION BY anchor_id ORDER BY distance, product_id) AS r
+    FROM (SELECT a.product_id AS anchor_id, b.product_id, {_DIST.format(a='a.vector', b='b.vector')} AS distance
+          FROM vec a JOIN (SELECT DISTINCT product_id FROM rec_requests) req USING (product_id),
+               vec b
+          WHERE NOT a.is_zero AND NOT b.is_zero))
+  WHERE r <= 50)"""
+
+RERANK_SIMILAR_CTE = """rsi AS (
+  SELECT s.anchor_id, s.product_id, s.distance, c.purchase_per_view, c.relative_price,
+         (0.8 * (1 - s.distance / sqrt(2)) + 0.1 * c.purchase_per_view / 0.075
+          - 0.1 * abs((a.relative_price + 5) / 10 + 0.05 - (c.relative_price + 5) / 10)) / 1.0
+           AS recommendation_score
+  FROM sim s LEFT JOIN spr c ON c.product_id = s.product_id
+             LEFT JOIN spr a ON a.product_id = s.anchor_id
+  WHERE s.product_id <> s.anchor_id)"""
+
+CANDIDATES_CTE = f"""cand AS (
+  SELECT user_id, CAST(r AS INTEGER) AS rank, product_id, rating FROM (
+    SELECT u.user_id, p.product_id, {_DOT.format(a='u.features', b='p.features')} AS rating,
+           row_number() OVER (PARTITION BY u.user_id ORDER BY rating DESC, p.product_id) AS r
+    FROM (SELECT * FROM user_factors WHERE user_id IN (SELECT user_id FROM rec_requests)) u,
+         product_factors p)
+  WHERE r <= 500)"""
+
+RERANK_USER_CTE = """ruc AS (
+  SELECT c.user_id, c.product_id, c.rating, p.purchase_per_view, p.relative_price,
+         (0.8 * c.rating / 2 + 0.1 * p.purchase_per_view / 0.075
+          - 0.1 * abs((coalesce(u.avg_relative_price_purchased, 0) + 1) / 2 + 0.05
+                      - (p.relative_price + 5) / 10)) / 1.0 AS recommendation_score
+  FROM cand c LEFT JOIN spr p USING (product_id) LEFT JOIN uf u USING (user_id))"""
+
+UNSEEN_CTE = """unseen AS (
+  SELECT * FROM ruc WHERE NOT EXISTS (
+    SELECT 1 FROM shop_events s WHERE s.user_id = ruc.user_id AND s.product_id = ruc.product_id
+      AND s.event_type IN ('view', 'cart', 'purchase')))"""
+
+_INTERACTIONS = [CAPPED_EVENTS_CTE, RECENCY_CTE, MATRIX_CTE]
+_USER_CHAIN = SMOOTHED_PRODUCTS_CHAIN + [ENRICHED_EVENTS_CTE, USER_FEATURES_CTE, CANDIDATES_CTE,
+                                         RERANK_USER_CTE]
+_ITEM_CHAIN = SMOOTHED_PRODUCTS_CHAIN + [VECTORS_CTE, SIMILAR_CTE, RERANK_SIMILAR_CTE]
+
+RECENCY_WEIGHTS_SQL = with_ctes(CAPPED_EVENTS_CTE, RECENCY_CTE) + "SELECT * FROM rw"
+BUILD_INTERACTION_MATRIX_SQL = with_ctes(*_INTERACTIONS) + "SELECT * FROM m"
+TOP_INTERACTIONS_SQL = with_ctes(*_INTERACTIONS) + """
+SELECT CAST(r AS INTEGER) AS rank, user_id, product_id, views, carts, purchases, interaction
+FROM (SELECT *, row_number() OVER (ORDER BY interaction DESC, user_id, product_id) AS r FROM m)
+WHERE r <= 20"""
+INTERACTION_SLICE_SQL = with_ctes(*_INTERACTIONS) + """,
+slots AS (SELECT product_id, row_number() OVER (ORDER BY n DESC, product_id) AS slot
+          FROM (SELECT product_id, count(*) AS n FROM m GROUP BY product_id)
+          QUALIFY slot <= 10)
+SELECT user_id, """ + ", ".join(
+    f"max(interaction) FILTER (WHERE slot = {i}) AS p{i:02d}" for i in range(1, 11)) + """
+FROM m JOIN slots USING (product_id) GROUP BY user_id"""
+TRAIN_TEST_SPLIT_SQL = with_ctes(*_INTERACTIONS, SPLIT_CTE) + "SELECT * FROM split"
+PREDICT_PAIRS_SQL = with_ctes(*_INTERACTIONS) + f"""
+SELECT m.user_id, m.product_id, m.interaction,
+       {_DOT.format(a='u.features', b='p.features')} AS prediction
+FROM m JOIN user_factors u USING (user_id) JOIN product_factors p USING (product_id)"""
+REGRESSION_METRICS_SQL = with_ctes(*_INTERACTIONS, SPLIT_CTE) + f""",
+pred AS (SELECT s.interaction, {_DOT.format(a='u.features', b='p.features')} AS prediction
+         FROM split s JOIN user_factors u USING (user_id) JOIN product_factors p USING (product_id)
+         WHERE s.split = 'test')
+SELECT count(*) AS n_scored, sqrt(avg((prediction - interaction) * (prediction - interaction))) AS rmse,
+       avg(abs(prediction - interaction)) AS mae
+FROM pred"""
+ITEM_VECTORS_SQL = with_ctes(VECTORS_CTE) + "SELECT * FROM vec"
+SIMILAR_ITEMS_EXACT_SQL = with_ctes(VECTORS_CTE, SIMILAR_CTE) + "SELECT * FROM sim"
+RERANK_SIMILAR_ITEMS_SQL = with_ctes(*_ITEM_CHAIN) + "SELECT * FROM rsi"
+RECOMMEND_SIMILAR_ITEMS_SQL = with_ctes(*_ITEM_CHAIN) + """
+SELECT anchor_id, CAST(r AS INTEGER) AS rank, product_id, recommendation_score, distance,
+       c.category_code, c.price, a.category_code AS anchor_category_code
+FROM (SELECT *, row_number() OVER (PARTITION BY anchor_id
+                                   ORDER BY recommendation_score DESC NULLS LAST, product_id) AS r
+      FROM rsi) t
+LEFT JOIN spr c USING (product_id)
+LEFT JOIN (SELECT product_id AS anchor_id, category_code FROM spr) a USING (anchor_id)
+WHERE r <= 10"""
+RECOMMEND_CANDIDATES_SQL = with_ctes(CANDIDATES_CTE) + "SELECT * FROM cand"
+RERANK_USER_CANDIDATES_SQL = with_ctes(*_USER_CHAIN) + "SELECT * FROM ruc"
+EXCLUDE_SEEN_SQL = with_ctes(*_USER_CHAIN, UNSEEN_CTE) + "SELECT * FROM unseen"
+RECOMMEND_FOR_USERS_SQL = with_ctes(*_USER_CHAIN, UNSEEN_CTE) + """
+SELECT user_id, CAST(r AS INTEGER) AS rank, product_id, recommendation_score, rating,
+       spr.category_code, spr.price
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+                                   ORDER BY recommendation_score DESC NULLS LAST, product_id) AS r
+      FROM unseen) t LEFT JOIN spr USING (product_id)
+WHERE r <= 10"""
+HYBRID_RECOMMENDATIONS_SQL = with_ctes(*_USER_CHAIN, VECTORS_CTE, SIMILAR_CTE, RERANK_SIMILAR_CTE) + """,
+j AS (SELECT q.request_id, q.user_id, q.product_id AS anchor_id, rs.product_id,
+             rs.recommendation_score AS item_score, ruc.recommendation_score AS us
+      FROM rec_requests q JOIN rsi rs ON rs.anchor_id = q.product_id
+      LEFT JOIN ruc ON ruc.user_id = q.user_id AND ruc.product_id = rs.product_id),
+s AS (SELECT *, coalesce(us, low - 0.1 * abs(low)) AS user_score
+      FROM (SELECT *, min(us) OVER (PARTITION BY request_id) AS low FROM j)),
+p AS (SELECT *, CASE WHEN user_score IS NULL THEN item_score
+                     ELSE (item_score + user_score) / 2 END AS paired_score FROM s)
+SELECT request_id, user_id, anchor_id, CAST(r AS INTEGER) AS rank, product_id, item_score,
+       user_score, paired_score
+FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                   ORDER BY paired_score DESC NULLS LAST, product_id) AS r FROM p)
+WHERE r <= 10"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.plans import audit, recommend
 from cartwheel.plans.tables import table_path
 from cartwheel.storage import job_dir
 from cartwheel.streaming import funnel, ingest, interactions, sessions
@@ -42,3 +43,17 @@ def stream_ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_ingest_event_lines", table_path(data_dir, "raw_event_lines"))
     ingest.ingest_line_stream(spark, _source(data_dir, "raw_event_lines"), out)
     return ingest.read_ingested(spark, out)
+
+
+# Reference SQL (DuckDB dialect): once a stream has consumed the whole table, its table
+# equals these batch results.
+
+STREAM_PRODUCT_FUNNEL_SQL = """
+SELECT product_id,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM shop_events WHERE product_id IS NOT NULL GROUP BY product_id"""
+STREAM_DAILY_SESSIONS_SQL = audit.DAILY_SESSIONS_SQL
+STREAM_INTERACTION_MATRIX_SQL = recommend.BUILD_INTERACTION_MATRIX_SQL
