@@ -18,14 +18,9 @@ LINE_SCHEMA = T.StructType([
 
 def _load_batch(out_dir: str):
     def load(batch: DataFrame, batch_id: int) -> None:
-        parsed = landing.parse_lines(batch).persist()
-        try:
-            write_batch(parsed.select(*landing.PARSED_COLUMNS), f"{out_dir}/events", batch_id)
-            bad = parsed.filter("size(_reasons) > 0").selectExpr(
-                "line_id", "source_file", "array_join(_reasons, '; ') AS reason", "line")
-            write_batch(bad, f"{out_dir}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
+        write_batch(landing.parse_lines(batch), f"{out_dir}/events", batch_id)
+        written = batch.sparkSession.read.parquet(f"{out_dir}/events/batch_id={batch_id}")
+        write_batch(landing.quarantine(written), f"{out_dir}/quarantine", batch_id)
     return load
 
 
