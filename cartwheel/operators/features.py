@@ -15,6 +15,7 @@ from cartwheel.functions.columns import (clean_number, clip, count_if, first_row
                                          smooth, top_k)
 from cartwheel.operators.cleaning import cap_session_carts
 from cartwheel.sources.events import EVENT_COLUMNS
+from cartwheel.storage import storage_root
 
 RATES = ["purchase_per_view", "cart_per_view", "purchase_per_cart"]
 FUNNEL = ["views", "carts", "purchases"]
@@ -48,9 +49,12 @@ PRODUCT_COLUMNS = ["product_id", "category_id", "category_code", "views", "carts
                    "price", "first_date", "last_date"] + RATES
 
 
-def product_features(capped: DataFrame) -> DataFrame:
-    """Per product: category from its earliest row, funnel, mean price, first/last time, rates."""
-    agg = _product_aggregate(capped)
+def product_features(capped: DataFrame, aggregate: DataFrame | None = None) -> DataFrame:
+    """Per product: category from its earliest row, funnel, mean price, first/last time, rates.
+
+    ``aggregate`` may pass a materialised ``_product_aggregate`` of the same events.
+    """
+    agg = aggregate if aggregate is not None else _product_aggregate(capped)
     out = agg.select("product_id", F.col("_rep.category_id").alias("category_id"),
                      F.col("_rep.category_code").alias("category_code"), *FUNNEL, "price",
                      "first_date", "last_date")
@@ -61,7 +65,8 @@ CATEGORY_COLUMNS = ["category_id", "category_code", "number_of_products"] + FUNN
     "average_price"]
 
 
-def category_features(capped: DataFrame, compat: bool = False) -> DataFrame:
+def category_features(capped: DataFrame, compat: bool = False,
+                      product_aggregate: DataFrame | None = None) -> DataFrame:
     """Per category id: code of its earliest row, products, funnel, rates, mean product price.
 
     ``average_price`` averages, over the products whose representative row has this
@@ -75,7 +80,8 @@ def category_features(capped: DataFrame, compat: bool = False) -> DataFrame:
     cats = pairs.groupBy("category_id").agg(
         F.min("_rep").alias("_rep"), F.count("product_id").alias("number_of_products"),
         *[F.sum(c).cast("long").alias(c) for c in FUNNEL])
-    rep_prices = (_product_aggregate(capped)
+    per_product = product_aggregate if product_aggregate is not None else _product_aggregate(capped)
+    rep_prices = (per_product
                   .filter(F.col("_rep.category_id").isNotNull())
                   .groupBy(F.col("_rep.category_id").alias("category_id"))
                   .agg(F.avg(clean_number("_rep.price")).alias("average_price"),
@@ -213,8 +219,8 @@ def smooth_category_rates(categories: DataFrame, priors: DataFrame,
     ``priors`` is the one-row output of :func:`global_rates`; each prior enters as a scalar
     subquery, so no join is needed.
     """
-    cols = {rate: smooth(rate, support, priors.select(rate).scalar(), m)
-            for rate, support, m in thresholds}
+    prior = priors.select(F.struct(*RATES)).scalar()  # one scalar subquery for all three
+    cols = {rate: smooth(rate, support, prior[rate], m) for rate, support, m in thresholds}
     return categories.select("category_id", "views", "carts",
                              *[cols[r].alias(r) for r in RATES])
 
@@ -241,20 +247,31 @@ def top_products(products: DataFrame, k: int = 50, by: str = "purchases") -> Dat
                          "carts", "purchases", "price", "purchase_per_view", "relative_price")
 
 
-def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = False) -> dict:
-    """The feature job as lazy DataFrames: products, categories, users, enriched events.
+def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = False,
+                   materialise: bool = True) -> dict:
+    """The feature job: products, categories, users and enriched events from one event log.
 
     ``cap_carts`` applies the session cart cap before every feature; ``compat=True`` takes
-    the rate priors from uncapped events, as the original job did.
+    the rate priors from uncapped events, as the original job did.  With ``materialise``
+    the small per-product, per-category and prior tables are checkpointed (to the session's
+    checkpoint folder) as soon as they are computed, so the event log is aggregated once per
+    level instead of once per consumer.  The large tables stay lazy.
     """
     capped = cap_session_carts(events) if cap_carts else events.filter(
         F.col("event_type").isNotNull())
-    products = product_features(capped)
-    categories = category_features(capped, compat=compat)
-    priors = global_rates(events if compat else capped)
+
+    if materialise:
+        storage_root(events.sparkSession)  # the checkpoint folder must be known first
+
+    def keep(df):
+        return df.checkpoint() if materialise else df
+    per_product = keep(_product_aggregate(capped))
+    products = product_features(capped, per_product)
+    categories = keep(category_features(capped, compat=compat, product_aggregate=per_product))
+    priors = keep(global_rates(events if compat else capped))
     quartiles = category_price_quartiles_approx(products) if compat else \
         category_price_quartiles(products)
-    prices = relative_price(products, quartiles)
+    prices = keep(relative_price(products, quartiles))
     smoothed_categories = smooth_category_rates(categories, priors)
     products_table = smooth_product_rates(products, smoothed_categories, prices)
     categories_table = smoothed_categories.join(
@@ -262,7 +279,8 @@ def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = Fal
                           "average_price"), "category_id")
     enriched = enriched_events(capped, prices)
     return {"capped": capped, "products": products_table, "categories": categories_table,
-            "users": user_features(enriched), "enriched_events": enriched, "prices": prices}
+            "users": user_features(enriched), "enriched_events": enriched, "prices": prices,
+            "priors": priors}
 
 
 def top_viewed_categories(events: DataFrame, k: int = 10) -> DataFrame:

@@ -87,7 +87,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_dir(spark, "feature_tables", source)
     write_table(cleaning.cap_session_carts(events(spark, data_dir)), f"{out}/capped_events")
     capped = spark.read.parquet(f"{out}/capped_events")
-    tables = features.feature_tables(capped, cap_carts=False)
+    tables = features.feature_tables(capped, cap_carts=False)  # capped already
     counts = []
     for name in ("products", "categories", "users", "enriched_events"):
         write_table(tables[name], f"{out}/{name}")

@@ -99,18 +99,22 @@ def similar_items_approx(spark, data_dir):
                                            table(spark, data_dir, "rec_requests"), k=50)
 
 
-def _products(spark, data_dir):
-    return features.feature_tables(events(spark, data_dir))["products"]
+def _tables(spark, data_dir):
+    return features.feature_tables(events(spark, data_dir))
+
+
+def _rerank_similar(spark, data_dir, products):
+    return recommend.rerank_similar_items(similar_items_exact(spark, data_dir), products)
 
 
 def rerank_similar_items(spark, data_dir):
-    return recommend.rerank_similar_items(similar_items_exact(spark, data_dir),
-                                          _products(spark, data_dir))
+    return _rerank_similar(spark, data_dir, _tables(spark, data_dir)["products"])
 
 
 def recommend_similar_items(spark, data_dir):
-    return recommend.recommend_similar_items(rerank_similar_items(spark, data_dir),
-                                             _products(spark, data_dir), k=10)
+    products = _tables(spark, data_dir)["products"]
+    return recommend.recommend_similar_items(_rerank_similar(spark, data_dir, products),
+                                             products, k=10)
 
 
 def recommend_candidates(spark, data_dir):
@@ -119,29 +123,38 @@ def recommend_candidates(spark, data_dir):
                                           table(spark, data_dir, "product_factors"), n=500)
 
 
-def rerank_user_candidates(spark, data_dir):
-    tables = features.feature_tables(events(spark, data_dir))
+def _rerank_user(spark, data_dir, tables):
     return recommend.rerank_user_candidates(recommend_candidates(spark, data_dir),
                                             tables["products"], tables["users"])
 
 
+def rerank_user_candidates(spark, data_dir):
+    return _rerank_user(spark, data_dir, _tables(spark, data_dir))
+
+
+def _unseen(spark, data_dir, tables):
+    return recommend.exclude_seen(_rerank_user(spark, data_dir, tables), events(spark, data_dir))
+
+
 def exclude_seen(spark, data_dir):
-    return recommend.exclude_seen(rerank_user_candidates(spark, data_dir), events(spark, data_dir))
+    return _unseen(spark, data_dir, _tables(spark, data_dir))
 
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personalised lists: ten unseen products per requesting user, written and read back."""
     out = job_dir(spark, "user_recommendations", table_path(data_dir, "shop_events"),
                   table_path(data_dir, "rec_requests"))
-    recs = recommend.recommend_for_users(exclude_seen(spark, data_dir), _products(spark, data_dir))
+    tables = _tables(spark, data_dir)
+    recs = recommend.recommend_for_users(_unseen(spark, data_dir, tables), tables["products"])
     write_table(recs, out)
     return spark.read.parquet(out)
 
 
 def hybrid_recommendations(spark, data_dir):
+    tables = _tables(spark, data_dir)
     return recommend.hybrid_recommendations(table(spark, data_dir, "rec_requests"),
-                                            rerank_similar_items(spark, data_dir),
-                                            rerank_user_candidates(spark, data_dir), k=10)
+                                            _rerank_similar(spark, data_dir, tables["products"]),
+                                            _rerank_user(spark, data_dir, tables), k=10)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Vector
