@@ -59,14 +59,15 @@ def ratio_or_numerator(num, den) -> Column:
     return F.when(d == 0, n).otherwise(F.try_divide(n, d.cast("double")))
 
 
-def smooth(rate, support, prior, min_support) -> Column:
+def smooth(rate, support, prior, min_support, compat: bool = False) -> Column:
     """Shrink a rate towards a prior when its support is below ``min_support``.
 
-    ``(rate*n + prior*(m-n)) / m`` for n < m, a NULL rate counting as 0; unchanged otherwise
-    and when the prior is NULL.
+    ``(rate*n + prior*(m-n)) / m`` for n < m, a NULL rate counting as 0 (so zero support
+    gives the prior); unchanged otherwise and when the prior is NULL.  ``compat=True`` keeps
+    a NULL rate NULL, as the original job did.
     """
     r, n, p, m = col(rate), col(support).cast("double"), col(prior), F.lit(float(min_support))
-    blended = (F.coalesce(r, F.lit(0.0)) * n + p * (m - n)) / m
+    blended = ((r if compat else F.coalesce(r, F.lit(0.0))) * n + p * (m - n)) / m
     return F.when(p.isNotNull() & (n < m), blended).otherwise(r)
 
 

@@ -106,6 +106,31 @@ def cap_session_carts(events: DataFrame) -> DataFrame:
     return others.select(*EVENT_COLUMNS).unionByName(kept)
 
 
+def number_within(df: DataFrame, group: str, order: list, out: str = "seq",
+                  slice_micros: int = 3_600_000_000) -> DataFrame:
+    """Number each group's rows from 1 in ``order`` (whose first key is ``event_time``).
+
+    A window over a whole group would sort a very active key (a crawler account) in one
+    task.  Instead rows are cut into time slices (hours by default): each (group, slice) is
+    numbered on its own and shifted by the row count of the group's earlier slices, taken
+    from a small per-(group, slice) count table.  Rows without a time form the last slice.
+    """
+    from pyspark.sql import Window
+    sliced = df.withColumn("_slice", F.floor(F.unix_micros("event_time") / F.lit(slice_micros)))
+    local = sliced.withColumn(
+        "_n", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
+    counts = sliced.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(group).orderBy(F.col("_slice").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col(group).alias("_g"), F.col("_slice").alias("_s"),
+                            F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    # the slice of rows without a time is NULL, so the keys are matched NULL-safely
+    cond = (local[group] == offsets["_g"]) & local["_slice"].eqNullSafe(offsets["_s"])
+    numbered = local.join(offsets, cond, "left")
+    return numbered.withColumn(out, (F.col("_offset") + F.col("_n")).cast("int")).drop(
+        "_slice", "_n", "_offset", "_g", "_s")
+
+
 def user_timeline(events: DataFrame, users: DataFrame) -> DataFrame:
     """The events of the given users, numbered per user from 1 in time order.
 
@@ -113,13 +138,13 @@ def user_timeline(events: DataFrame, users: DataFrame) -> DataFrame:
     ``user_id`` column; it is reduced to distinct ids before the semi join.
     """
     ids = users.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    mine = events.join(ids, "user_id", "left_semi")
-    from pyspark.sql import Window
-    w = Window.partitionBy("user_id").orderBy(*ordered(
-        [("event_time", "asc"), ("product_id", "asc"), ("event_type", "asc"),
-         ("user_session", "asc")]))
-    return mine.select("user_id", F.row_number().over(w).alias("seq"), "event_time",
-                       "product_id", "event_type", "user_session")
+    mine = events.join(ids, "user_id", "left_semi").select(
+        "user_id", "event_time", "product_id", "event_type", "user_session")
+    order = ordered([("event_time", "asc"), ("product_id", "asc"), ("event_type", "asc"),
+                     ("user_session", "asc")])
+    numbered = number_within(mine, "user_id", order)
+    return numbered.select("user_id", "seq", "event_time", "product_id", "event_type",
+                           "user_session")
 
 
 def first_events(events: DataFrame, n: int = 10_000) -> DataFrame:

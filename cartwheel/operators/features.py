@@ -213,20 +213,21 @@ PRODUCT_SMOOTHING = [("purchase_per_view", "views", 1000), ("cart_per_view", "vi
 
 
 def smooth_category_rates(categories: DataFrame, priors: DataFrame,
-                          thresholds=CATEGORY_SMOOTHING) -> DataFrame:
+                          thresholds=CATEGORY_SMOOTHING, compat: bool = False) -> DataFrame:
     """Shrink category rates towards the shop-wide priors when support is low.
 
     ``priors`` is the one-row output of :func:`global_rates`; each prior enters as a scalar
     subquery, so no join is needed.
     """
     prior = priors.select(F.struct(*RATES)).scalar()  # one scalar subquery for all three
-    cols = {rate: smooth(rate, support, prior[rate], m) for rate, support, m in thresholds}
+    cols = {rate: smooth(rate, support, prior[rate], m, compat) for rate, support, m in thresholds}
     return categories.select("category_id", "views", "carts",
                              *[cols[r].alias(r) for r in RATES])
 
 
 def smooth_product_rates(products: DataFrame, smoothed_categories: DataFrame,
-                         prices: DataFrame, thresholds=PRODUCT_SMOOTHING) -> DataFrame:
+                         prices: DataFrame, thresholds=PRODUCT_SMOOTHING,
+                         compat: bool = False) -> DataFrame:
     """The products table: rates shrunk towards the smoothed rates of their category.
 
     One join brings all three category priors; products whose category is unknown keep raw
@@ -234,7 +235,8 @@ def smooth_product_rates(products: DataFrame, smoothed_categories: DataFrame,
     """
     priors = smoothed_categories.select("category_id", *[F.col(r).alias(f"_prior_{r}") for r in RATES])
     joined = products.join(priors, "category_id", "left")
-    smoothed = {rate: smooth(rate, support, f"_prior_{rate}", m) for rate, support, m in thresholds}
+    smoothed = {rate: smooth(rate, support, f"_prior_{rate}", m, compat)
+                for rate, support, m in thresholds}
     out = joined.select(*[smoothed[c].alias(c) if c in smoothed else F.col(c)
                           for c in PRODUCT_COLUMNS])
     return attach_relative_price(out, prices)
@@ -272,8 +274,8 @@ def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = Fal
     quartiles = category_price_quartiles_approx(products) if compat else \
         category_price_quartiles(products)
     prices = keep(relative_price(products, quartiles))
-    smoothed_categories = smooth_category_rates(categories, priors)
-    products_table = smooth_product_rates(products, smoothed_categories, prices)
+    smoothed_categories = smooth_category_rates(categories, priors, compat=compat)
+    products_table = smooth_product_rates(products, smoothed_categories, prices, compat=compat)
     categories_table = smoothed_categories.join(
         categories.select("category_id", "category_code", "number_of_products", "purchases",
                           "average_price"), "category_id")
