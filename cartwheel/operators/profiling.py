@@ -287,3 +287,45 @@ def interaction_counts(events: DataFrame, compat: bool = False) -> DataFrame:
         return F.when(c > 0, c) if compat else c
     return rows.groupBy("user_id", "product_id").agg(
         n("view").alias("views"), n("cart").alias("carts"), n("purchase").alias("purchases"))
+
+
+def session_durations(events: DataFrame) -> DataFrame:
+    """Per UTC day on which sessions start: their number and how long they last.
+
+    A session is a non-NULL session id; its duration runs from its first to its last timed
+    event, in seconds.  Sessions are reduced by id first (map-side), then grouped by the day
+    of their first event.
+    """
+    timed = events.filter(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+    per = timed.groupBy("user_session").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.count(F.lit(1)).alias("_events"))
+    seconds = (F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1e6)
+    return per.groupBy(day_of("_first").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg(seconds).alias("mean_duration_sec"),
+        F.max(seconds).alias("max_duration_sec"),
+        count_if(F.col("_events") == 1).alias("single_event_sessions"))
+
+
+def purchase_paths(events: DataFrame) -> DataFrame:
+    """Whether purchases were preceded by a view or a cart of the same product by the same user.
+
+    Over (user, product) pairs with a timed purchase: how many had a view, a cart, both or
+    neither at or before their first purchase.  One aggregate per pair, then one row.
+    """
+    t = F.col("event_type")
+    pairs = (events.filter(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                           & F.col("event_time").isNotNull())
+             .groupBy("user_id", "product_id")
+             .agg(F.min(F.when(t == "purchase", F.col("event_time"))).alias("_buy"),
+                  F.min(F.when(t == "view", F.col("event_time"))).alias("_view"),
+                  F.min(F.when(t == "cart", F.col("event_time"))).alias("_cart")))
+    bought = pairs.filter(F.col("_buy").isNotNull())
+    viewed = F.coalesce(F.col("_view") <= F.col("_buy"), F.lit(False))
+    carted = F.coalesce(F.col("_cart") <= F.col("_buy"), F.lit(False))
+    return bought.agg(F.count(F.lit(1)).alias("purchased_pairs"),
+                      count_if(viewed).alias("viewed_before"),
+                      count_if(carted).alias("carted_before"),
+                      count_if(viewed & carted).alias("viewed_and_carted"),
+                      count_if(~viewed & ~carted).alias("neither"))

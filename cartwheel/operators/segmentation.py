@@ -22,12 +22,13 @@ def scale_features(profiles: DataFrame, cols=PROFILE_FEATURES, key: str = "user_
     """Divide each feature by its largest absolute value (0 when that is 0); no centring.
 
     Returns ``key, features array<double>`` in ``cols`` order.  The per-feature maxima are
-    one aggregate, read back as scalar subqueries.
+    one aggregate, read back as one scalar subquery.
     """
-    maxima = profiles.agg(*[F.max(F.abs(F.col(c).cast("double"))).alias(c) for c in cols])
+    maxima = profiles.agg(F.struct(*[F.max(F.abs(F.col(c).cast("double"))).alias(c)
+                                     for c in cols]).alias("m")).scalar()
     scaled = []
     for c in cols:
-        m = maxima.select(c).scalar()
+        m = maxima[c]
         scaled.append(F.when(m == 0, F.lit(0.0)).otherwise(F.col(c).cast("double") / m))
     return profiles.select(key, F.array(*scaled).alias("features"))
 

@@ -115,6 +115,16 @@ def interaction_counts(spark, data_dir):
     return profiling.interaction_counts(events(spark, data_dir))
 
 
+def session_durations(spark, data_dir):
+    """Sessions starting each day and their mean and longest duration."""
+    return profiling.session_durations(events(spark, data_dir))
+
+
+def purchase_paths(spark, data_dir):
+    """How often a purchase was preceded by a view or a cart of the same product."""
+    return profiling.purchase_paths(events(spark, data_dir))
+
+
 def profile_event_log(spark, data_dir):
     """The audit table: computed in a handful of passes, written, and read back."""
     out = job_dir(spark, "event_log_audit", table_path(data_dir, "shop_events"))
@@ -316,3 +326,28 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
                                 GROUP BY 1 HAVING count(DISTINCT category_id) > 1))
            AS products_with_several_categories
   FROM shop_events) UNPIVOT (value FOR metric IN (COLUMNS(*)))"""
+
+SESSION_DURATIONS_SQL = """
+WITH per AS (SELECT user_session, min(event_time) AS f, max(event_time) AS l, count(*) AS n
+             FROM shop_events WHERE user_session IS NOT NULL AND event_time IS NOT NULL
+             GROUP BY user_session)
+SELECT CAST(f AS DATE) AS day, count(*) AS sessions,
+       avg((epoch_us(l) - epoch_us(f)) / 1e6) AS mean_duration_sec,
+       max((epoch_us(l) - epoch_us(f)) / 1e6) AS max_duration_sec,
+       count(*) FILTER (WHERE n = 1) AS single_event_sessions
+FROM per GROUP BY 1"""
+
+PURCHASE_PATHS_SQL = """
+WITH p AS (SELECT user_id, product_id,
+                  min(event_time) FILTER (WHERE event_type = 'purchase') AS buy,
+                  min(event_time) FILTER (WHERE event_type = 'view') AS v,
+                  min(event_time) FILTER (WHERE event_type = 'cart') AS c
+           FROM shop_events
+           WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
+           GROUP BY 1, 2)
+SELECT count(*) AS purchased_pairs,
+       count(*) FILTER (WHERE coalesce(v <= buy, false)) AS viewed_before,
+       count(*) FILTER (WHERE coalesce(c <= buy, false)) AS carted_before,
+       count(*) FILTER (WHERE coalesce(v <= buy, false) AND coalesce(c <= buy, false)) AS viewed_and_carted,
+       count(*) FILTER (WHERE NOT coalesce(v <= buy, false) AND NOT coalesce(c <= buy, false)) AS neither
+FROM p WHERE buy IS NOT NULL"""

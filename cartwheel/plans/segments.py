@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import segmentation
 from cartwheel.operators.features import PROFILE_FEATURES
-from cartwheel.plans.features import user_view_profiles
+from cartwheel.plans.features import BUILD_USER_VIEW_PROFILES_SQL, user_view_profiles
 from cartwheel.plans.tables import table_path
 from cartwheel.sources.events import write_table
 from cartwheel.storage import job_dir
@@ -103,3 +103,12 @@ def auto_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pca_projection(spark, data_dir):
     return segmentation.pca_projection(scaled_profiles(spark, data_dir), k=2)
+
+
+# Reference SQL (DuckDB dialect).
+SCALE_PROFILE_FEATURES_SQL = BUILD_USER_VIEW_PROFILES_SQL.replace(
+    "WITH ", "WITH prof AS (WITH ", 1) + """),
+mx AS (SELECT """ + ", ".join(f"max(abs({c})) AS m_{c}" for c in PROFILE_FEATURES) + """ FROM prof)
+SELECT user_id, [""" + ", ".join(
+    f"CASE WHEN m_{c} = 0 THEN 0.0 ELSE {c} / m_{c} END" for c in PROFILE_FEATURES) + """] AS features
+FROM prof, mx"""

@@ -72,3 +72,18 @@ def write_if_absent(df: DataFrame, path: str) -> None:
 def union_events(*dfs: DataFrame) -> DataFrame:
     """Concatenate event logs by column name, keeping repeated rows."""
     return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def reconcile_tables(parts: dict, merged: DataFrame) -> DataFrame:
+    """Row count of each named input, their sum, and the row count of the merged table.
+
+    ``parts`` maps a name to a DataFrame.  One tagged union and one aggregate count every
+    input in a single job; the result has rows ``input, rows`` with ``sum`` and ``merged``.
+    """
+    from pyspark.sql import functions as F
+    tagged = reduce(DataFrame.unionByName,
+                    [df.select(F.lit(name).alias("input")) for name, df in parts.items()])
+    per = tagged.groupBy("input").agg(F.count(F.lit(1)).alias("rows"))
+    total = per.agg(F.sum("rows").cast("long").alias("rows")).select(F.lit("sum").alias("input"), "rows")
+    whole = merged.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("merged").alias("input"), "rows")
+    return per.unionByName(total).unionByName(whole)

@@ -13,6 +13,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _ROOT_KEY = "spark.checkpoint.dir"
+# Version of the on-disk layout of written tables and stream state; a change of layout gets
+# a new number, so state written by an older layout is never read back as the new one.
+LAYOUT = "v2"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -35,8 +38,8 @@ def input_tag(*paths: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """The output folder of one job over given inputs: ``<root>/cartwheel/<job>/<tag>``."""
-    return f"{storage_root(spark)}/cartwheel/{job}/{input_tag(*inputs)}"
+    """The output folder of one job over given inputs: ``<root>/cartwheel/<layout>/<job>/<tag>``."""
+    return f"{storage_root(spark)}/cartwheel/{LAYOUT}/{job}/{input_tag(*inputs)}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -192,3 +192,11 @@ def test_f_dependency_checks(spark):
     v = profiling.dependency_violations(ev).collect()
     assert [(r.check, r.key_value, r.dependent_values) for r in v] == [
         ("product_id->category_id", 1, ["10", "11"])]
+
+
+def test_reconcile_tables(spark):
+    from cartwheel.sources.events import reconcile_tables, union_events
+    a, b = golden(spark), golden(spark).limit(3)
+    got = {r.input: r.rows for r in reconcile_tables({"october": a, "november": b},
+                                                     union_events(a, b)).collect()}
+    assert got == {"october": 10, "november": 3, "sum": 13, "merged": 13}
