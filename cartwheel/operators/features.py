@@ -103,17 +103,23 @@ def global_rates(capped: DataFrame) -> DataFrame:
 def category_price_quartiles(products: DataFrame) -> DataFrame:
     """Exact quartiles of product mean prices per category: the value at position ceil(p*n).
 
-    ``iqr = max(q75 - q25, 1)``.  Categories without a priced product are left out.
+    Computed from a value histogram: products are first counted per (category, price), which
+    combines equal prices on the map side, and the quartile is the smallest price whose
+    running count reaches ceil(p*n).  The window therefore sorts distinct prices, not
+    products, so a category holding a large share of the catalogue stays cheap.
+    ``iqr = max(q75 - q25, 1)``; categories without a priced product are left out.
     """
     priced = products.filter(F.col("category_id").isNotNull() & F.col("price").isNotNull())
-    w = Window.partitionBy("category_id").orderBy("price")
-    ranked = priced.select("category_id", "price", F.row_number().over(w).alias("_pos"),
-                           F.count(F.lit(1)).over(Window.partitionBy("category_id")).alias("_n"))
+    hist = priced.groupBy("category_id", "price").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy("category_id").orderBy("price").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    cum = hist.select("category_id", "price", F.sum("_c").over(upto).alias("_cum"),
+                      F.sum("_c").over(Window.partitionBy("category_id")).alias("_n"))
 
     def at(p):
-        return F.max(F.when(F.col("_pos") == F.ceil(F.col("_n") * p), F.col("price")))
-    q = ranked.groupBy("category_id").agg(at(0.25).alias("q25"), at(0.5).alias("median"),
-                                          at(0.75).alias("q75"), F.max("_n").alias("n_products"))
+        return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * p), F.col("price")))
+    q = cum.groupBy("category_id").agg(at(0.25).alias("q25"), at(0.5).alias("median"),
+                                       at(0.75).alias("q75"), F.max("_n").alias("n_products"))
     return _with_iqr(q)
 
 

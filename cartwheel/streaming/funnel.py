@@ -22,7 +22,8 @@ def product_funnel_changes(events: DataFrame) -> DataFrame:
 
 
 def update_product_funnel(spark: SparkSession, source: str, out_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          snapshot_every: int = 50):
     """Run the stream: each batch upserts the products it changed into ``<out>/changes``.
 
     Spark's state store holds the running counts; the checkpoint makes a restart resume
@@ -30,7 +31,8 @@ def update_product_funnel(spark: SparkSession, source: str, out_dir: str,
     """
     changes = product_funnel_changes(event_stream(spark, source, max_files_per_trigger))
     writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{out_dir}/changes", batch_id))
+        lambda df, batch_id: write_batch(df, f"{out_dir}/changes", batch_id, "product_id",
+                                         snapshot_every))
     return run(writer, f"{out_dir}/_checkpoint", available_now)
 
 

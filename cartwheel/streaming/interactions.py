@@ -60,7 +60,8 @@ def latest_other(events: DataFrame) -> DataFrame:
 
 def update_interaction_matrix(spark: SparkSession, source: str, out_dir: str,
                               anchor: str = DEFAULT_ANCHOR, half_life_days: float = 20.0,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              available_now: bool = True, max_files_per_trigger: int | None = None,
+                              snapshot_every: int = 50):
     """Run the three streams over ``source``; each batch upserts what it changed."""
     parts = {
         "carts": cart_groups(event_stream(spark, source, max_files_per_trigger)),
@@ -68,11 +69,14 @@ def update_interaction_matrix(spark: SparkSession, source: str, out_dir: str,
                            half_life_days),
         "latest": latest_other(event_stream(spark, source, max_files_per_trigger)),
     }
+    keys = {"carts": ["product_id", "user_id", "user_session"], "pairs": ["user_id", "product_id"],
+            "latest": []}
     queries = []
     for name, df in parts.items():
         path = f"{out_dir}/{name}"
         writer = df.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id, path=path: write_batch(batch, path, batch_id))
+            lambda batch, batch_id, path=path, k=keys[name]: write_batch(
+                batch, path, batch_id, k, snapshot_every))
         queries.append(run(writer, f"{out_dir}/_checkpoint_{name}", available_now))
     return queries
 

@@ -22,11 +22,13 @@ def daily_session_changes(events: DataFrame) -> DataFrame:
 
 
 def update_daily_sessions(spark: SparkSession, source: str, out_dir: str,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          snapshot_every: int = 50):
     """Run the stream; each batch upserts the days whose session count changed."""
     changes = daily_session_changes(event_stream(spark, source, max_files_per_trigger))
     writer = changes.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: write_batch(df, f"{out_dir}/changes", batch_id))
+        lambda df, batch_id: write_batch(df, f"{out_dir}/changes", batch_id, "day",
+                                         snapshot_every))
     return run(writer, f"{out_dir}/_checkpoint", available_now)
 
 
