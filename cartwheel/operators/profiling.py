@@ -243,13 +243,24 @@ def bucket_prices(events: DataFrame, steps: int = 98, edges_from: DataFrame | No
     edges.
     """
     edges = price_edges(edges_from if edges_from is not None else events, steps)
-    arr = F.array(*[F.lit(e) for e in edges])
     p = F.col("price")
-    # the number of edges <= price, minus one, is the bucket index
-    idx = F.aggregate(arr, F.lit(0), lambda acc, e: acc + F.when(e <= p, 1).otherwise(0)) - 1
-    valid = p.isNotNull() & ~F.isnan(p) & (idx >= 0)
+    idx = _bucket_search(p, edges, 0, len(edges) - 1)
+    valid = p.isNotNull() & ~F.isnan(p) & (p >= F.lit(edges[0]))
+    low = F.element_at(F.array(*[F.lit(e) for e in edges]), idx + 1)
     return events.withColumn("bucket", F.when(valid, idx).cast("int")).withColumn(
-        "bucket_low", F.when(valid, F.get(arr, idx)))
+        "bucket_low", F.when(valid, low))
+
+
+def _bucket_search(p, edges, lo, hi):
+    """The j in [lo, hi) with edges[j] <= p < edges[j+1], as a balanced tree of comparisons.
+
+    About log2(len(edges)) comparisons per row, all in generated code.
+    """
+    if hi - lo <= 1:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(p < F.lit(edges[mid]), _bucket_search(p, edges, lo, mid)).otherwise(
+        _bucket_search(p, edges, mid, hi))
 
 
 def price_histogram(events: DataFrame, steps: int = 98) -> DataFrame:
