@@ -19,14 +19,17 @@ def filter_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_price_events(spark, data_dir):
+    """Events shown at a price of exactly zero, a data-quality check."""
     return cleaning.zero_price_events(events(spark, data_dir))
 
 
 def missing_category_events(spark, data_dir):
+    """Events without a category code: the rows segmentation leaves out."""
     return cleaning.missing_category_events(events(spark, data_dir))
 
 
 def split_category_levels(spark, data_dir):
+    """Coded events with the code split into main category and two sub-levels."""
     return cleaning.split_category(events(spark, data_dir))
 
 
@@ -36,82 +39,102 @@ def user_timeline(spark, data_dir):
 
 
 def dedupe_events(spark, data_dir):
+    """One event per time, type, product and user."""
     return cleaning.dedupe_events(events(spark, data_dir))
 
 
 def cap_session_carts(spark, data_dir):
+    """The cleaning step before all features: at most one cart per product, user and session."""
     return cleaning.cap_session_carts(events(spark, data_dir))
 
 
 def first_events(spark, data_dir):
+    """A working subset: the first 10,000 events in time order."""
     return cleaning.first_events(events(spark, data_dir), 10_000)
 
 
 def pick_random_users(spark, data_dir):
+    """Three reproducibly random users (seeded md5 of the id) for inspection runs."""
     return cleaning.sample_keys(events(spark, data_dir), "user_id", 3, seed=42)
 
 
 def category_frequency(spark, data_dir):
+    """Events per (category id, code) pair, to see how ids and codes line up."""
     return profiling.category_frequency(events(spark, data_dir))
 
 
 def dependency_violations(spark, data_dir):
+    """Category ids with several codes and products with several category ids."""
     return profiling.dependency_violations(events(spark, data_dir))
 
 
 def multi_category_products(spark, data_dir):
+    """Products filed under more than two categories, with the ids and codes."""
     return profiling.multi_category_products(events(spark, data_dir), more_than=2)
 
 
 def single_category_products(spark, data_dir):
+    """How many products sit in exactly one category."""
     return profiling.single_category_products(events(spark, data_dir))
 
 
 def coded_category_count(spark, data_dir):
+    """Category ids whose representative (earliest) row has a code, out of all ids."""
     return profiling.coded_category_count(events(spark, data_dir))
 
 
 def category_coverage(spark, data_dir):
+    """How much of the log has a category code, and how deep the codes go."""
     return profiling.category_coverage(events(spark, data_dir))
 
 
 def user_activity(spark, data_dir):
+    """For users who asked for recommendations, events per product, type and session."""
     return profiling.user_activity(events(spark, data_dir), table(spark, data_dir, "rec_requests"))
 
 
 def event_type_distribution(spark, data_dir):
+    """Count and share of each event type."""
     return profiling.event_type_distribution(events(spark, data_dir))
 
 
 def top_brands(spark, data_dir):
+    """The ten brands with the most events."""
     return profiling.top_brands(events(spark, data_dir), k=10)
 
 
 def main_category_distribution(spark, data_dir):
+    """Events per main category and its share of categorised events."""
     return profiling.main_category_distribution(events(spark, data_dir))
 
 
 def top_subcategories(spark, data_dir):
+    """The twenty most frequent second-level names, merged across parents."""
     return profiling.top_subcategories(events(spark, data_dir), k=20)
 
 
 def bucket_prices(spark, data_dir):
+    """Every event with its price bucket on a 98-step scale up to the highest price."""
     return profiling.bucket_prices(events(spark, data_dir))
 
 
 def price_histogram(spark, data_dir):
+    """Events per price bucket, split into priced and unpriced events."""
     return profiling.price_histogram(events(spark, data_dir))
 
 
 def price_histogram_by_type(spark, data_dir):
+    """Events per price bucket and type, without views but with the full table's edges."""
     return profiling.price_histogram_by_type(events(spark, data_dir), exclude=["view"])
 
 
 def daily_sessions(spark, data_dir):
+    """Distinct shopping sessions per UTC day."""
     return profiling.daily_sessions(events(spark, data_dir))
 
 
 def interaction_counts(spark, data_dir):
+    """Undecayed views, carts and purchases per user and product."""
     return profiling.interaction_counts(events(spark, data_dir))
 
 

@@ -16,22 +16,27 @@ def _capped(spark, data_dir):
 
 
 def product_features(spark, data_dir):
+    """Per product: category, funnel, mean price, first and last time, raw rates."""
     return features.product_features(_capped(spark, data_dir))
 
 
 def category_features(spark, data_dir):
+    """Per category: code, products, funnel, raw rates and mean product price."""
     return features.category_features(_capped(spark, data_dir))
 
 
 def global_rates(spark, data_dir):
+    """Shop-wide conversion rates: the priors for rate smoothing."""
     return features.global_rates(_capped(spark, data_dir))
 
 
 def category_price_quartiles(spark, data_dir):
+    """Exact quartiles and IQR of product mean prices per category."""
     return features.category_price_quartiles(features.product_features(_capped(spark, data_dir)))
 
 
 def category_price_quartiles_approx(spark, data_dir):
+    """Category price quartiles from Spark's bounded-memory quantile sketch."""
     return features.category_price_quartiles_approx(
         features.product_features(_capped(spark, data_dir)), accuracy=1000)
 
@@ -42,38 +47,46 @@ def _prices(capped):
 
 
 def relative_price(spark, data_dir):
+    """Each product's price within its category, in clipped interquartile units."""
     return _prices(_capped(spark, data_dir))
 
 
 def enriched_events(spark, data_dir):
+    """The capped log with each product's relative price attached."""
     capped = _capped(spark, data_dir)
     return features.enriched_events(capped, _prices(capped))
 
 
 def user_features(spark, data_dir):
+    """Per user: funnel, distinct products, mean prices, activity span and rates."""
     capped = _capped(spark, data_dir)
     return features.user_features(features.enriched_events(capped, _prices(capped)))
 
 
 def smooth_category_rates(spark, data_dir):
+    """Category rates shrunk towards the shop-wide rates when traffic is low."""
     capped = _capped(spark, data_dir)
     return features.smooth_category_rates(features.category_features(capped),
                                           features.global_rates(capped))
 
 
 def smooth_product_rates(spark, data_dir):
+    """The products table: rates shrunk towards their category, plus relative price."""
     return features.feature_tables(events(spark, data_dir))["products"]
 
 
 def top_products(spark, data_dir):
+    """The fifty best sellers with their features."""
     return features.top_products(smooth_product_rates(spark, data_dir), k=50)
 
 
 def top_viewed_categories(spark, data_dir):
+    """The ten most viewed main categories: the profile's columns."""
     return features.top_viewed_categories(events(spark, data_dir), k=10)
 
 
 def user_top_category_views(spark, data_dir):
+    """Per user, views and mean viewed price inside the top ten categories."""
     return features.user_top_category_views(events(spark, data_dir), k=10)
 
 

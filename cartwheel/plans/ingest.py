@@ -34,6 +34,7 @@ def write_sample_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and profiled users in nested samples at each ladder fraction."""
     return sampling.sample_growth(events(spark, data_dir), sampling.LADDER, seed=777)
 
 

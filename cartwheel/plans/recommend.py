@@ -18,6 +18,7 @@ def _capped(spark, data_dir):
 
 
 def recency_weights(spark, data_dir):
+    """Capped events weighted by age, halving every 20 days before the latest event."""
     return interactions.recency_weights(_capped(spark, data_dir), half_life_days=20.0)
 
 
@@ -33,15 +34,18 @@ def build_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_interactions(spark, data_dir):
+    """The twenty strongest user-product interactions."""
     return interactions.top_interactions(_matrix(spark, data_dir), k=20)
 
 
 def interaction_slice(spark, data_dir):
+    """A wide user-by-product block of strengths for the ten most interacted products."""
     m = _matrix(spark, data_dir)
     return interactions.interaction_slice(m, interactions.most_interacted_products(m, 10), 10)
 
 
 def train_test_split(spark, data_dir):
+    """User-product pairs labelled train or test 80/20 by a seeded hash."""
     return interactions.train_test_split(_matrix(spark, data_dir), train=0.8, seed=42)
 
 
@@ -66,11 +70,13 @@ def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_pairs(spark, data_dir):
+    """Known user-product pairs scored with the current factor tables."""
     return factors.predict_pairs(_matrix(spark, data_dir), table(spark, data_dir, "user_factors"),
                                  table(spark, data_dir, "product_factors"))
 
 
 def regression_metrics(spark, data_dir):
+    """Hold-out RMSE and MAE of the current factor tables on test pairs."""
     split = interactions.train_test_split(_matrix(spark, data_dir))
     test = split.filter(F.col("split") == "test")
     return factors.regression_metrics(factors.predict_pairs(
@@ -82,19 +88,23 @@ def _vectors(spark, data_dir):
 
 
 def item_vectors(spark, data_dir):
+    """Product factor vectors scaled to unit length for similarity search."""
     return _vectors(spark, data_dir)
 
 
 def lsh_buckets(spark, data_dir):
+    """Random-projection buckets of every product vector: the approximate-search index."""
     return similarity.lsh_buckets(_vectors(spark, data_dir))
 
 
 def similar_items_exact(spark, data_dir):
+    """The fifty nearest products per requested anchor, by exact blocked search."""
     return similarity.similar_items_exact(_vectors(spark, data_dir),
                                           table(spark, data_dir, "rec_requests"), k=50)
 
 
 def similar_items_approx(spark, data_dir):
+    """Approximate nearest products per requested anchor via LSH buckets."""
     return similarity.similar_items_approx(_vectors(spark, data_dir),
                                            table(spark, data_dir, "rec_requests"), k=50)
 
@@ -108,16 +118,19 @@ def _rerank_similar(spark, data_dir, products):
 
 
 def rerank_similar_items(spark, data_dir):
+    """Neighbours re-scored by closeness, conversion and price fit; the anchor dropped."""
     return _rerank_similar(spark, data_dir, _tables(spark, data_dir)["products"])
 
 
 def recommend_similar_items(spark, data_dir):
+    """Ten best products like each requested anchor, with details."""
     products = _tables(spark, data_dir)["products"]
     return recommend.recommend_similar_items(_rerank_similar(spark, data_dir, products),
                                              products, k=10)
 
 
 def recommend_candidates(spark, data_dir):
+    """The 500 highest-rated products per requesting user, one row per candidate."""
     return recommend.recommend_candidates(table(spark, data_dir, "rec_requests"),
                                           table(spark, data_dir, "user_factors"),
                                           table(spark, data_dir, "product_factors"), n=500)
@@ -129,6 +142,7 @@ def _rerank_user(spark, data_dir, tables):
 
 
 def rerank_user_candidates(spark, data_dir):
+    """Candidates re-scored by rating, conversion and fit to the user's price level."""
     return _rerank_user(spark, data_dir, _tables(spark, data_dir))
 
 
@@ -137,6 +151,7 @@ def _unseen(spark, data_dir, tables):
 
 
 def exclude_seen(spark, data_dir):
+    """Personal candidates without products the user already viewed, carted or bought."""
     return _unseen(spark, data_dir, _tables(spark, data_dir))
 
 
@@ -151,6 +166,7 @@ def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hybrid_recommendations(spark, data_dir):
+    """Per request, similar-item scores blended with the user's personal scores; top ten."""
     tables = _tables(spark, data_dir)
     return recommend.hybrid_recommendations(table(spark, data_dir, "rec_requests"),
                                             _rerank_similar(spark, data_dir, tables["products"]),

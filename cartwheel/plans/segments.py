@@ -14,10 +14,12 @@ from cartwheel.storage import job_dir
 
 
 def scaled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scaled profile vectors as a lazy plan."""
     return segmentation.scale_features(user_view_profiles(spark, data_dir))
 
 
 def scale_profile_features(spark, data_dir):
+    """Profile features scaled by their largest absolute value: the clustering input."""
     return scaled_profiles(spark, data_dir)
 
 
@@ -102,6 +104,7 @@ def auto_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark, data_dir):
+    """Every profiled user on the two main directions of the scaled features."""
     return segmentation.pca_projection(scaled_profiles(spark, data_dir), k=2)
 
 

@@ -22,24 +22,28 @@ def _source(data_dir: str, name: str) -> str:
 
 
 def stream_product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A per-product funnel table, upserted as events stream in."""
     out = job_dir(spark, "stream_product_funnel", table_path(data_dir, "shop_events"))
     funnel.update_product_funnel(spark, _source(data_dir, "shop_events"), out)
     return funnel.read_product_funnel(spark, out)
 
 
 def stream_daily_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct sessions per day, kept current from the event stream."""
     out = job_dir(spark, "stream_daily_sessions", table_path(data_dir, "shop_events"))
     sessions.update_daily_sessions(spark, _source(data_dir, "shop_events"), out)
     return sessions.read_daily_sessions(spark, out)
 
 
 def stream_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decayed interaction matrix, kept current from the event stream."""
     out = job_dir(spark, "stream_interaction_matrix", table_path(data_dir, "shop_events"))
     interactions.update_interaction_matrix(spark, _source(data_dir, "shop_events"), out)
     return interactions.read_interaction_matrix(spark, out)
 
 
 def stream_ingest_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CSV lines parsed continuously into the event table."""
     out = job_dir(spark, "stream_ingest_event_lines", table_path(data_dir, "raw_event_lines"))
     ingest.ingest_line_stream(spark, _source(data_dir, "raw_event_lines"), out)
     return ingest.read_ingested(spark, out)
