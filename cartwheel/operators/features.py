@@ -45,6 +45,42 @@ def _product_aggregate(capped: DataFrame) -> DataFrame:
                  F.min("event_time").alias("first_date"), F.max("event_time").alias("last_date")))
 
 
+def _pair_aggregate(capped: DataFrame) -> DataFrame:
+    """One row per (category id, product id), NULL keys included: the only scan of the log.
+
+    Carries the pair's earliest row, funnel counts, price sum and count (NaN and NULL left
+    out) and first/last time, which is enough to derive products, categories and the
+    shop-wide priors without reading the events again.
+    """
+    price = clean_number("price")
+    return capped.groupBy("category_id", "product_id").agg(
+        first_row(EVENT_COLUMNS).alias("_rep"), *_funnel_aggs(),
+        F.sum(price).alias("_price_sum"), F.count(price).alias("_price_n"),
+        F.min("event_time").alias("first_date"), F.max("event_time").alias("last_date"))
+
+
+def _products_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The per-product aggregate (as :func:`_product_aggregate`) from pair rows."""
+    return (pairs.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+            .agg(F.min("_rep").alias("_rep"), *[F.sum(c).cast("long").alias(c) for c in FUNNEL],
+                 ratio_or_null(F.sum("_price_sum"), F.sum("_price_n")).alias("price"),
+                 F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
+
+
+def _categories_from_pairs(pairs: DataFrame, per_product: DataFrame, compat: bool) -> DataFrame:
+    cats = pairs.filter(F.col("category_id").isNotNull()).groupBy("category_id").agg(
+        F.min("_rep").alias("_rep"), F.count("product_id").alias("number_of_products"),
+        *[F.sum(c).cast("long").alias(c) for c in FUNNEL])
+    return _finish_categories(cats, per_product, compat)
+
+
+def _priors_from_pairs(pairs: DataFrame) -> DataFrame:
+    f = pairs.agg(*[F.sum(c).cast("long").alias(c) for c in FUNNEL])
+    return f.withColumns({"purchase_per_view": ratio_or_null("purchases", "views"),
+                          "cart_per_view": ratio_or_null("carts", "views"),
+                          "purchase_per_cart": ratio_or_null("purchases", "carts")})
+
+
 PRODUCT_COLUMNS = ["product_id", "category_id", "category_code", "views", "carts", "purchases",
                    "price", "first_date", "last_date"] + RATES
 
@@ -81,6 +117,11 @@ def category_features(capped: DataFrame, compat: bool = False,
         F.min("_rep").alias("_rep"), F.count("product_id").alias("number_of_products"),
         *[F.sum(c).cast("long").alias(c) for c in FUNNEL])
     per_product = product_aggregate if product_aggregate is not None else _product_aggregate(capped)
+    return _finish_categories(cats, per_product, compat)
+
+
+def _finish_categories(cats: DataFrame, per_product: DataFrame, compat: bool) -> DataFrame:
+    """Attach the mean representative-row price of each category's products, and rates."""
     rep_prices = (per_product
                   .filter(F.col("_rep.category_id").isNotNull())
                   .groupBy(F.col("_rep.category_id").alias("category_id"))
@@ -260,10 +301,11 @@ def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = Fal
     """The feature job: products, categories, users and enriched events from one event log.
 
     ``cap_carts`` applies the session cart cap before every feature; ``compat=True`` takes
-    the rate priors from uncapped events, as the original job did.  With ``materialise``
-    the small per-product, per-category and prior tables are checkpointed (to the session's
-    checkpoint folder) as soon as they are computed, so the event log is aggregated once per
-    level instead of once per consumer.  The large tables stay lazy.
+    the rate priors from uncapped events, as the original job did.  The log is aggregated
+    once, to (category, product) pairs; products, categories and priors derive from that.
+    With ``materialise`` the pair and product tables are checkpointed (to the session's
+    checkpoint folder) as soon as they are computed, so later consumers read them instead
+    of the log.  The large tables (enriched events, users) stay lazy.
     """
     capped = cap_session_carts(events) if cap_carts else events.filter(
         F.col("event_type").isNotNull())
@@ -273,13 +315,15 @@ def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = Fal
 
     def keep(df):
         return df.checkpoint() if materialise else df
-    per_product = keep(_product_aggregate(capped))
+    # the one scan of the log for products, categories and priors
+    pairs = keep(_pair_aggregate(capped))
+    per_product = keep(_products_from_pairs(pairs))
     products = product_features(capped, per_product)
-    categories = keep(category_features(capped, compat=compat, product_aggregate=per_product))
-    priors = keep(global_rates(events if compat else capped))
+    categories = _categories_from_pairs(pairs, per_product, compat)
+    priors = global_rates(events) if compat else _priors_from_pairs(pairs)
     quartiles = category_price_quartiles_approx(products) if compat else \
         category_price_quartiles(products)
-    prices = keep(relative_price(products, quartiles))
+    prices = relative_price(products, quartiles)
     smoothed_categories = smooth_category_rates(categories, priors, compat=compat)
     products_table = smooth_product_rates(products, smoothed_categories, prices, compat=compat)
     categories_table = smoothed_categories.join(
