@@ -41,26 +41,19 @@ def category_price_quartiles_approx(spark, data_dir):
         features.product_features(_capped(spark, data_dir)), accuracy=1000)
 
 
-def _prices(capped):
-    products = features.product_features(capped)
-    return features.relative_price(products, features.category_price_quartiles(products))
-
-
 def relative_price(spark, data_dir):
     """Each product's price within its category, in clipped interquartile units."""
-    return _prices(_capped(spark, data_dir))
+    return features.feature_tables(events(spark, data_dir))["prices"]
 
 
 def enriched_events(spark, data_dir):
     """The capped log with each product's relative price attached."""
-    capped = _capped(spark, data_dir)
-    return features.enriched_events(capped, _prices(capped))
+    return features.feature_tables(events(spark, data_dir))["enriched_events"]
 
 
 def user_features(spark, data_dir):
     """Per user: funnel, distinct products, mean prices, activity span and rates."""
-    capped = _capped(spark, data_dir)
-    return features.user_features(features.enriched_events(capped, _prices(capped)))
+    return features.feature_tables(events(spark, data_dir))["users"]
 
 
 def smooth_category_rates(spark, data_dir):

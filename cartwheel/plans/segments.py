@@ -104,8 +104,17 @@ def auto_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pca_projection(spark, data_dir):
-    """Every profiled user on the two main directions of the scaled features."""
-    return segmentation.pca_projection(scaled_profiles(spark, data_dir), k=2)
+    """Every profiled user on the two main directions of the scaled features.
+
+    The scaled features are written once, so the fit and the projection read the same copy.
+    """
+    out = job_dir(spark, "pca_projection", table_path(data_dir, "shop_events"))
+    features = _persisted_features(spark, data_dir, out)
+    try:
+        write_table(segmentation.pca_projection(features, k=2), f"{out}/projection")
+    finally:
+        features.unpersist()
+    return spark.read.parquet(f"{out}/projection")
 
 
 # Reference SQL (DuckDB dialect).
