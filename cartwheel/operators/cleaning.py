@@ -153,6 +153,12 @@ def first_events(events: DataFrame, n: int = 10_000) -> DataFrame:
     return events.orderBy(*order).limit(n)
 
 
+def head_rows(df: DataFrame, n: int, order_by) -> DataFrame:
+    """The first n rows by ``order_by`` (column names or sort expressions), NULLs last."""
+    order = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
+    return df.orderBy(*order).limit(n)
+
+
 def sample_keys(df: DataFrame, key: str = "user_id", n: int = 3, seed: int = 42) -> DataFrame:
     """Exactly n distinct non-NULL keys, chosen by a seeded md5 hash of the key.
 

@@ -107,10 +107,14 @@ def category_frequency(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"))
 
 
-def dependency_violations(events: DataFrame) -> DataFrame:
-    """Keys with two or more distinct non-NULL dependents: category id -> code, product -> category.
+DEPENDENCY_CHECKS = (("category_id", "category_code"), ("product_id", "category_id"))
 
-    ``dependent_values`` are the distinct values as text, sorted by bytes.
+
+def dependency_violations(events: DataFrame, checks=DEPENDENCY_CHECKS) -> DataFrame:
+    """Keys with two or more distinct non-NULL dependents, for each (key, dependent) check.
+
+    By default: category id -> code and product -> category id.  ``dependent_values`` are
+    the distinct values as text, sorted by bytes.
     """
     def check(name, key, dep):
         pairs = (events.filter(F.col(key).isNotNull() & F.col(dep).isNotNull())
@@ -121,8 +125,7 @@ def dependency_violations(events: DataFrame) -> DataFrame:
         return per_key.filter(F.col("distinct_values") >= 2).select(
             F.lit(name).alias("check"), F.col(key).alias("key_value"),
             "distinct_values", "dependent_values")
-    return check("category_id->category_code", "category_id", "category_code").unionByName(
-        check("product_id->category_id", "product_id", "category_id"))
+    return reduce(DataFrame.unionByName, [check(f"{k}->{d}", k, d) for k, d in checks])
 
 
 def multi_category_products(events: DataFrame, more_than: int = 2) -> DataFrame:
@@ -200,18 +203,25 @@ def top_brands(events: DataFrame, k: int = 10, compat: bool = False) -> DataFram
     return ranked.select(F.col("rank").cast("int"), "brand", "events")
 
 
-def main_category_distribution(events: DataFrame) -> DataFrame:
+def _coded_rows(events: DataFrame, compat: bool) -> DataFrame:
+    """Rows with a product and a code; ``compat=True`` keeps NULL codes as a group of their own."""
+    code = F.col("category_code")
+    keep = (code.isNull() | (code != "NaN")) if compat else present_text("category_code")
+    return events.filter(F.col("product_id").isNotNull() & keep)
+
+
+def main_category_distribution(events: DataFrame, compat: bool = False) -> DataFrame:
     """Events per main category among coded rows with a product, and the share of each."""
-    rows = events.filter(F.col("product_id").isNotNull() & present_text("category_code"))
+    rows = _coded_rows(events, compat)
     counts = rows.groupBy(main_category("category_code").alias("main_category")).agg(
         F.count(F.lit(1)).alias("events"))
     return _with_share(counts)
 
 
-def top_subcategories(events: DataFrame, k: int = 20) -> DataFrame:
+def top_subcategories(events: DataFrame, k: int = 20, compat: bool = False) -> DataFrame:
     """Second-level names ranked by events; equal names under different parents merge."""
-    rows = events.filter(F.col("product_id").isNotNull() & present_text("category_code")
-                         & (dots("category_code") >= 1))
+    rows = _coded_rows(events, compat)
+    rows = rows.filter(F.col("category_code").isNull() | (dots("category_code") >= 1))
     counts = rows.groupBy(code_level("category_code", 1).alias("sub_category_1")).agg(
         F.count(F.lit(1)).alias("events"))
     ranked = top_k(counts, k, ordered([("events", "desc"), ("sub_category_1", "asc")]))

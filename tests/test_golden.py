@@ -200,3 +200,23 @@ def test_reconcile_tables(spark):
     got = {r.input: r.rows for r in reconcile_tables({"october": a, "november": b},
                                                      union_events(a, b)).collect()}
     assert got == {"october": 10, "november": 3, "sum": 13, "merged": 13}
+
+
+def test_compat_keeps_null_code_group(spark):
+    ev = golden(spark)
+    default = {r.main_category for r in profiling.main_category_distribution(ev).collect()}
+    compat = {r.main_category for r in profiling.main_category_distribution(ev, compat=True).collect()}
+    assert None not in default and compat == default | {None}
+
+
+def test_flatten_recommendations(spark):
+    recs = spark.createDataFrame(
+        [(7, [(100, 0.9), (200, 0.5)])],
+        "user_id long, recommendations array<struct<product_id:long, rating:float>>")
+    rows = [tuple(r) for r in recommend.flatten_recommendations(recs).collect()]
+    assert rows == [(7, 1, 100, pytest.approx(0.9)), (7, 2, 200, 0.5)]
+
+
+def test_head_rows(spark):
+    rows = cleaning.head_rows(golden(spark), 2, ["price", "product_id"]).collect()
+    assert [r.product_id for r in rows] == [4, 6]
