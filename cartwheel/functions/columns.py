@@ -64,7 +64,7 @@ def smooth(rate, support, prior, min_support, compat: bool = False) -> Column:
 
     ``(rate*n + prior*(m-n)) / m`` for n < m, a NULL rate counting as 0 (so zero support
     gives the prior); unchanged otherwise and when the prior is NULL.  ``compat=True`` keeps
-    a NULL rate NULL, as the original job did.
+    a NULL rate NULL.
     """
     r, n, p, m = col(rate), col(support).cast("double"), col(prior), F.lit(float(min_support))
     blended = ((r if compat else F.coalesce(r, F.lit(0.0))) * n + p * (m - n)) / m

@@ -108,7 +108,7 @@ def category_features(capped: DataFrame, compat: bool = False,
     ``average_price`` averages, over the products whose representative row has this
     category, that row's price.  Events are first reduced to (category, product) pairs, so
     a best-selling product is combined on the map side.  ``compat=True`` keeps only
-    categories that hold some product's representative row (the original inner join).
+    categories that hold some product's representative row (an inner join).
     """
     pairs = (capped.filter(F.col("category_id").isNotNull())
              .groupBy("category_id", "product_id")
@@ -301,7 +301,7 @@ def feature_tables(events: DataFrame, cap_carts: bool = True, compat: bool = Fal
     """The feature job: products, categories, users and enriched events from one event log.
 
     ``cap_carts`` applies the session cart cap before every feature; ``compat=True`` takes
-    the rate priors from uncapped events, as the original job did.  The log is aggregated
+    the rate priors from uncapped events and the approximate quartiles.  The log is aggregated
     once, to (category, product) pairs; products, categories and priors derive from that.
     With ``materialise`` the pair and product tables are checkpointed (to the session's
     checkpoint folder) as soon as they are computed, so later consumers read them instead

@@ -193,7 +193,7 @@ def event_type_distribution(events: DataFrame) -> DataFrame:
 def top_brands(events: DataFrame, k: int = 10, compat: bool = False) -> DataFrame:
     """Brands ranked by events with a non-NULL product id; missing brands left out.
 
-    ``compat=True`` keeps NULL (but not the text NaN) as a brand, as the original report did.
+    ``compat=True`` keeps NULL (but not the text NaN) as a brand of its own.
     """
     rows = events.filter(F.col("product_id").isNotNull())
     rows = rows.filter(F.col("brand").isNull() | present_text("brand")) if compat \

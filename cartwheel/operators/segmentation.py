@@ -122,7 +122,7 @@ def choose_k(scores: DataFrame, rule: str = "best", compat: bool = False) -> int
 
     ``best``: the highest silhouette, ties to the smaller k.  ``jump``: the k right after
     the largest rise between neighbouring k.  ``compat=True`` with ``jump`` returns the
-    position of the largest rise plus one, as the original notebook computed it, and fails
+    position of the largest rise plus one (two below the k after the rise), and fails
     when that is 1.
     """
     w = Window.orderBy("k")

@@ -187,7 +187,7 @@ def test_price_buckets_remove_repeated_edges(spark):
     assert got[-1.0] == (None, None) and got["nan"] == (None, None) and got[None] == (None, None)
 
 
-def test_f_dependency_checks(spark):
+def test_dependency_checks(spark):
     ev = golden(spark).unionByName(golden(spark).limit(1).withColumn("category_id", F.lit(11)))
     v = profiling.dependency_violations(ev).collect()
     assert [(r.check, r.key_value, r.dependent_values) for r in v] == [
