@@ -13,20 +13,29 @@ import tempfile
 from pyspark.sql import SparkSession
 
 _ROOT_KEY = "spark.checkpoint.dir"
+_CHOSEN_KEY = "spark.cartwheel.storageRoot"
 # Version of the on-disk layout of written tables and stream state; a change of layout gets
 # a new number, so state written by an older layout is never read back as the new one.
 LAYOUT = "v2"
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, read from ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_ROOT_KEY, None)
+    """The shared folder for written tables, read from ``spark.checkpoint.dir``.
+
+    Without that setting, the folder already given to ``SparkContext.setCheckpointDir`` is
+    used.  Only a local-mode session with neither gets a fresh temporary folder (registered
+    as its checkpoint folder); elsewhere the missing setting is an error.  The choice is
+    remembered in the session under ``spark.cartwheel.storageRoot``.
+    """
+    root = spark.conf.get(_ROOT_KEY, None) or spark.conf.get(_CHOSEN_KEY, None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{_ROOT_KEY} is not set; point it at a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.conf.set(_ROOT_KEY, root)
+        root = spark.sparkContext.getCheckpointDir()
+        if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    f"{_ROOT_KEY} is not set; point it at a folder every executor can reach")
+            root = tempfile.mkdtemp(prefix="cartwheel-")
+        spark.conf.set(_CHOSEN_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
