@@ -110,7 +110,9 @@ def cluster_sweep(features: DataFrame, algorithms=ALGORITHMS, ks=range(2, 10),
         for algorithm in algorithms:
             for k in ks:
                 model = fit(cached, algorithm, k, seed, max_iter)
-                rows.append((algorithm, int(k), silhouette(assign_segments(model, cached))))
+                score = silhouette(assign_segments(model, cached))
+                # a fit that collapsed into one cluster separates nothing: score 0
+                rows.append((algorithm, int(k), 0.0 if score is None else score))
     finally:
         cached.unpersist()
     spark = features.sparkSession
