@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, features
 from cartwheel.plans.tables import events, table_path
@@ -124,7 +123,6 @@ def user_view_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_user_view_profiles(coded, k=10)[0]
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession")]
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Each

@@ -5,8 +5,6 @@ import datetime as dt
 import io
 import re
 
-import pytest
-
 from cartwheel.sources import landing
 from cartwheel.sources.events import EVENT_COLUMNS, read_events_csv
 from tests.conftest import data_dir

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cartwheel.operators import factors, recommend, segmentation
 from cartwheel.operators.features import PROFILE_FEATURES
