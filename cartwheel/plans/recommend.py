@@ -19,11 +19,13 @@ def _capped(spark, data_dir):
 
 def recency_weights(spark, data_dir):
     """Capped events weighted by age, halving every 20 days before the latest event."""
-    return interactions.recency_weights(_capped(spark, data_dir), half_life_days=20.0)
+    latest = interactions.latest_capped_time(events(spark, data_dir))
+    return interactions.recency_weights(_capped(spark, data_dir), 20.0, as_of=latest)
 
 
 def _matrix(spark, data_dir):
-    return interactions.interaction_matrix(_capped(spark, data_dir))
+    latest = interactions.latest_capped_time(events(spark, data_dir))
+    return interactions.interaction_matrix(_capped(spark, data_dir), as_of=latest)
 
 
 def build_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
