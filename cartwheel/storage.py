@@ -16,7 +16,7 @@ _ROOT_KEY = "spark.checkpoint.dir"
 _CHOSEN_KEY = "spark.cartwheel.storageRoot"
 # Version of the on-disk layout of written tables and stream state; a change of layout gets
 # a new number, so state written by an older layout is never read back as the new one.
-LAYOUT = "v3"
+LAYOUT = "v4"
 
 
 def storage_root(spark: SparkSession) -> str:
