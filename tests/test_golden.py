@@ -220,3 +220,14 @@ def test_flatten_recommendations(spark):
 def test_head_rows(spark):
     rows = cleaning.head_rows(golden(spark), 2, ["price", "product_id"]).collect()
     assert [r.product_id for r in rows] == [4, 6]
+
+
+def test_latest_capped_time_ignores_capped_away_carts(spark):
+    from tests.fixtures import GOLDEN_ROWS, events_df, ts
+    # a repeated cart later than every other event: the cap removes it, so decay must not
+    # be measured from it
+    late = (ts("2024-03-01 00:00:00"), "cart", 1, 10, "electronics.phone", "acme", 100.0, 1, "s2")
+    ev = events_df(spark, GOLDEN_ROWS + [late])
+    direct = cleaning.cap_session_carts(ev).select(F.max("event_time")).first()[0]
+    cheap = ev.select(interactions.latest_capped_time(ev).alias("t")).first()[0]
+    assert direct == cheap == ts("2024-02-10 00:00:00")
