@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import cleaning, profiling
 from cartwheel.plans.tables import events, table, table_path
-from cartwheel.sources.events import write_table
-from cartwheel.storage import job_dir
+from cartwheel.sources.events import write_new
+from cartwheel.storage import run_dir
 
 PROFILE_CATEGORIES = ["tech", "home", "garden"]
 
@@ -150,8 +150,8 @@ def purchase_paths(spark, data_dir):
 
 def profile_event_log(spark, data_dir):
     """The audit table: computed in a handful of passes, written, and read back."""
-    out = job_dir(spark, "event_log_audit", table_path(data_dir, "shop_events"))
-    write_table(profiling.profile_event_log(events(spark, data_dir)).coalesce(1), out)
+    out = run_dir(spark, "event_log_audit", table_path(data_dir, "shop_events"))
+    write_new(profiling.profile_event_log(events(spark, data_dir)).coalesce(1), out)
     return spark.read.parquet(out)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import cleaning, features
 from cartwheel.plans.tables import events, table_path
-from cartwheel.sources.events import write_table
-from cartwheel.storage import job_dir
+from cartwheel.sources.events import write_new
+from cartwheel.storage import run_dir
 
 
 def _capped(spark, data_dir):
@@ -96,24 +96,24 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     the raw log and lineage is cut before the joins.  Returns the row count of each table.
     """
     source = table_path(data_dir, "shop_events")
-    out = job_dir(spark, "feature_tables", source)
-    write_table(cleaning.cap_session_carts(events(spark, data_dir)), f"{out}/capped_events")
+    out = run_dir(spark, "feature_tables", source)
+    write_new(cleaning.cap_session_carts(events(spark, data_dir)), f"{out}/capped_events")
     capped = spark.read.parquet(f"{out}/capped_events")
     tables = features.feature_tables(capped, cap_carts=False)  # capped already
     counts = []
     for name in ("products", "categories", "users", "enriched_events"):
-        write_table(tables[name], f"{out}/{name}")
+        write_new(tables[name], f"{out}/{name}")
         counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
 def build_user_view_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segmentation input, written with its column legend; returns the written profiles."""
-    out = job_dir(spark, "user_view_profiles", table_path(data_dir, "shop_events"))
+    out = run_dir(spark, "user_view_profiles", table_path(data_dir, "shop_events"))
     coded = cleaning.drop_missing(events(spark, data_dir), "category_code")
     profiles, legend = features.build_user_view_profiles(coded, k=10)
-    write_table(profiles, f"{out}/profiles")
-    write_table(legend.coalesce(1), f"{out}/legend")
+    write_new(profiles, f"{out}/profiles")
+    write_new(legend.coalesce(1), f"{out}/legend")
     return spark.read.parquet(f"{out}/profiles")
 
 

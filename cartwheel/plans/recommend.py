@@ -9,8 +9,8 @@ from cartwheel.operators import cleaning, factors, features, interactions, recom
 from cartwheel.plans.features import (CAPPED_EVENTS_CTE, ENRICHED_EVENTS_CTE,
                                       SMOOTHED_PRODUCTS_CHAIN, USER_FEATURES_CTE, with_ctes)
 from cartwheel.plans.tables import events, table, table_path
-from cartwheel.sources.events import write_table
-from cartwheel.storage import job_dir
+from cartwheel.sources.events import write_new
+from cartwheel.storage import run_dir
 
 
 def _capped(spark, data_dir):
@@ -30,8 +30,8 @@ def _matrix(spark, data_dir):
 
 def build_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender input, written once and read back."""
-    out = job_dir(spark, "interaction_matrix", table_path(data_dir, "shop_events"))
-    write_table(_matrix(spark, data_dir), out)
+    out = run_dir(spark, "interaction_matrix", table_path(data_dir, "shop_events"))
+    write_new(_matrix(spark, data_dir), out)
     return spark.read.parquet(out)
 
 
@@ -57,13 +57,13 @@ def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     The hold-out errors are computed from the written tables, so they describe exactly what
     later jobs will read.
     """
-    out = job_dir(spark, "factor_model", table_path(data_dir, "shop_events"))
-    write_table(interactions.train_test_split(_matrix(spark, data_dir)), f"{out}/pairs")
+    out = run_dir(spark, "factor_model", table_path(data_dir, "shop_events"))
+    write_new(interactions.train_test_split(_matrix(spark, data_dir)), f"{out}/pairs")
     pairs = spark.read.parquet(f"{out}/pairs")
     train = pairs.filter(F.col("split") == "train")
     _, uf, pf = factors.fit_als(train, rank=15, reg=0.005, alpha=1.0, max_iter=10, seed=42)
-    write_table(uf, f"{out}/user_factors")
-    write_table(pf, f"{out}/product_factors")
+    write_new(uf, f"{out}/user_factors")
+    write_new(pf, f"{out}/product_factors")
     uf, pf = spark.read.parquet(f"{out}/user_factors"), spark.read.parquet(f"{out}/product_factors")
     test = pairs.filter(F.col("split") == "test")
     metrics = factors.regression_metrics(factors.predict_pairs(test, uf, pf))
@@ -159,11 +159,11 @@ def exclude_seen(spark, data_dir):
 
 def recommend_for_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personalised lists: ten unseen products per requesting user, written and read back."""
-    out = job_dir(spark, "user_recommendations", table_path(data_dir, "shop_events"),
+    out = run_dir(spark, "user_recommendations", table_path(data_dir, "shop_events"),
                   table_path(data_dir, "rec_requests"))
     tables = _tables(spark, data_dir)
     recs = recommend.recommend_for_users(_unseen(spark, data_dir, tables), tables["products"])
-    write_table(recs, out)
+    write_new(recs, out)
     return spark.read.parquet(out)
 
 

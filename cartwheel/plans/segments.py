@@ -8,8 +8,8 @@ from cartwheel.operators import segmentation
 from cartwheel.operators.features import PROFILE_FEATURES
 from cartwheel.plans.features import BUILD_USER_VIEW_PROFILES_SQL, user_view_profiles
 from cartwheel.plans.tables import table_path
-from cartwheel.sources.events import write_table
-from cartwheel.storage import job_dir
+from cartwheel.sources.events import write_new
+from cartwheel.storage import run_dir
 
 
 def scaled_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def scale_profile_features(spark, data_dir):
 
 def _persisted_features(spark, data_dir, out):
     """Write the scaled features once; every fit then reads the written copy, cached."""
-    write_table(scaled_profiles(spark, data_dir), f"{out}/features")
+    write_new(scaled_profiles(spark, data_dir), f"{out}/features")
     return spark.read.parquet(f"{out}/features").persist()
 
 
@@ -34,23 +34,23 @@ def segment_users(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the segment table (profile columns plus ``prediction``) and its reports: the
     silhouette, cluster sizes, model centres and per-cluster mean profiles.
     """
-    out = job_dir(spark, "user_segments", table_path(data_dir, "shop_events"))
+    out = run_dir(spark, "user_segments", table_path(data_dir, "shop_events"))
     features = _persisted_features(spark, data_dir, out)
     try:
         model = segmentation.fit_kmeans(features, k=4, seed=42)
         assigned = segmentation.assign_segments(model, features)
-        write_table(assigned.select("user_id", "features", "prediction"), f"{out}/assigned")
+        write_new(assigned.select("user_id", "features", "prediction"), f"{out}/assigned")
         assigned = spark.read.parquet(f"{out}/assigned")
         segments = user_view_profiles(spark, data_dir).join(
             assigned.select("user_id", "prediction"), "user_id")
-        write_table(segments, f"{out}/segments")
+        write_new(segments, f"{out}/segments")
         segments = spark.read.parquet(f"{out}/segments")
-        write_table(segmentation.silhouette_table(assigned), f"{out}/report_silhouette")
-        write_table(segmentation.cluster_sizes(assigned), f"{out}/report_sizes")
+        write_new(segmentation.silhouette_table(assigned), f"{out}/report_silhouette")
+        write_new(segmentation.cluster_sizes(assigned), f"{out}/report_sizes")
         centers = [(i, c) for i, c in enumerate(segmentation.model_centers(model))]
-        write_table(spark.createDataFrame(centers, "prediction int, center array<double>"),
+        write_new(spark.createDataFrame(centers, "prediction int, center array<double>"),
                     f"{out}/report_centers")
-        write_table(segmentation.cluster_profiles(segments), f"{out}/report_profiles")
+        write_new(segmentation.cluster_profiles(segments), f"{out}/report_profiles")
     finally:
         features.unpersist()
     return segments.select("user_id", *PROFILE_FEATURES, "prediction")
@@ -61,8 +61,8 @@ def segment_users_gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFr
     features = scaled_profiles(spark, data_dir).persist()
     try:
         model = segmentation.fit_gaussian_mixture(features, k=4, seed=42)
-        out = job_dir(spark, "user_segments_mixture", table_path(data_dir, "shop_events"))
-        write_table(segmentation.assign_segments(model, features)
+        out = run_dir(spark, "user_segments_mixture", table_path(data_dir, "shop_events"))
+        write_new(segmentation.assign_segments(model, features)
                     .select("user_id", "prediction", "probability"), out)
     finally:
         features.unpersist()
@@ -74,8 +74,8 @@ def segment_users_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
     features = scaled_profiles(spark, data_dir).persist()
     try:
         model = segmentation.fit_bisecting_kmeans(features, k=4, seed=42)
-        out = job_dir(spark, "user_segments_bisecting", table_path(data_dir, "shop_events"))
-        write_table(segmentation.assign_segments(model, features).select("user_id", "prediction"), out)
+        out = run_dir(spark, "user_segments_bisecting", table_path(data_dir, "shop_events"))
+        write_new(segmentation.assign_segments(model, features).select("user_id", "prediction"), out)
     finally:
         features.unpersist()
     return spark.read.parquet(out)
@@ -83,7 +83,7 @@ def segment_users_bisecting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette for k-means, Gaussian mixture and bisecting k-means at k = 2..9."""
-    out = job_dir(spark, "cluster_sweep", table_path(data_dir, "shop_events"))
+    out = run_dir(spark, "cluster_sweep", table_path(data_dir, "shop_events"))
     features = _persisted_features(spark, data_dir, out)
     try:
         return segmentation.cluster_sweep(features, ks=range(2, 10), max_iter=10, seed=42)
@@ -93,10 +93,10 @@ def cluster_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auto_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose k by the best k-means silhouette over 2..9, refit and assign every user."""
-    out = job_dir(spark, "auto_segment", table_path(data_dir, "shop_events"))
+    out = run_dir(spark, "auto_segment", table_path(data_dir, "shop_events"))
     features = _persisted_features(spark, data_dir, out)
     try:
-        write_table(segmentation.auto_segment(features, range(2, 10)), f"{out}/assigned")
+        write_new(segmentation.auto_segment(features, range(2, 10)), f"{out}/assigned")
     finally:
         features.unpersist()
     return spark.read.parquet(f"{out}/assigned")
@@ -107,10 +107,10 @@ def pca_projection(spark, data_dir):
 
     The scaled features are written once, so the fit and the projection read the same copy.
     """
-    out = job_dir(spark, "pca_projection", table_path(data_dir, "shop_events"))
+    out = run_dir(spark, "pca_projection", table_path(data_dir, "shop_events"))
     features = _persisted_features(spark, data_dir, out)
     try:
-        write_table(segmentation.pca_projection(features, k=2), f"{out}/projection")
+        write_new(segmentation.pca_projection(features, k=2), f"{out}/projection")
     finally:
         features.unpersist()
     return spark.read.parquet(f"{out}/projection")

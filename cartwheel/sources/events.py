@@ -64,6 +64,11 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> None:
     writer.parquet(path)
 
 
+def write_new(df: DataFrame, path: str) -> None:
+    """Write a Parquet table to a path that must not exist yet (nothing is replaced)."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 def write_if_absent(df: DataFrame, path: str) -> None:
     """Write a Parquet table only when nothing exists at the path yet."""
     df.write.mode("ignore").parquet(path)

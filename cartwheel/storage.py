@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,15 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{storage_root(spark)}/cartwheel/{LAYOUT}/{job}/{input_tag(*inputs)}"
 
 
+def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+    """A fresh output folder for one run of a job: ``<job folder>/run-<random id>``.
+
+    Jobs whose output is a new table each time write here, so no run ever replaces files
+    that an earlier run wrote.
+    """
+    return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster file system (HDFS, object store or local)."""
     jvm = spark.sparkContext._jvm

@@ -11,7 +11,10 @@ from cartwheel.storage import path_exists
 
 def write_batch(df: DataFrame, path: str, batch_id: int, keys=None,
                 snapshot_every: int = 0) -> None:
-    """Write one micro-batch's rows into ``<path>/batch_id=<n>``, replacing a replayed batch.
+    """Write one micro-batch's rows into ``<path>/batch_id=<n>``.
+
+    Only a batch that Spark replays after a failure finds its folder already there; its
+    partial output is replaced, which is what makes every batch count exactly once.
 
     With ``snapshot_every`` > 0, every that many batches the current state of ``keys`` is
     also written as a snapshot (see :func:`snapshot`), so reads stay bounded.
@@ -61,7 +64,8 @@ def snapshot(spark: SparkSession, path: str, keys) -> None:
     if last is None:
         return
     state = _current_of(_log(spark, path).filter(F.col("batch_id") <= last), keys)
-    state.write.mode("overwrite").parquet(f"{_snapshot_root(path)}/upto={last}")
+    # write once: a replayed batch finds its snapshot and leaves it as it is
+    state.write.mode("ignore").parquet(f"{_snapshot_root(path)}/upto={last}")
 
 
 def _current_of(log: DataFrame, keys) -> DataFrame:
