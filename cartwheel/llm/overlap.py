@@ -82,15 +82,19 @@ def _slack(n: Column, percent: int) -> Column:
     return F.floor(n * (100 - percent) / 100)
 
 
-def _can_link(percent: int) -> Column:
-    """Whether sets a and b can reach the limit, given how many n-grams of each are shared.
+def _can_link(most: Column, percent: int) -> Column:
+    """Whether sets a and b reach the limit if they have ``most`` n-grams in common."""
+    return 100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)
 
-    With i common n-grams, each side keeps at least its unshared ones and all beyond i.
+
+def _most_common() -> Column:
+    """A bound on the common n-grams of a and b, given the start of each in global order.
+
+    Up to the end of the start that ends first, both starts hold all common n-grams.
     """
-    most = F.least("a.shared", "b.shared")
-    own = [F.greatest(F.col(f"{s}.n") - F.col(f"{s}.shared"), F.col(f"{s}.n") - most)
-           for s in "ab"]
-    return 100 * most >= percent * (most + own[0] + own[1])
+    beyond = [F.col(f"{s}.shared") - F.size(f"{s}.rare") for s in "ab"]
+    return (F.size(F.array_intersect("a.rare", "b.rare"))
+            + F.when(F.col("a.last") <= F.col("b.last"), beyond[0]).otherwise(beyond[1]))
 
 
 def _verify(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
@@ -140,9 +144,9 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     shared = F.size("order")
     length = _slack(F.col("n"), percent) + 1 - (F.col("n") - shared)
     rare = scratch.keep(
-        ranked.filter(length > 0)
-        .select("node", "n", shared.alias("shared"),
-                F.slice("order.gram", F.lit(1), length.cast("int")).alias("rare")))
+        ranked.filter(length > 0).withColumn("start", F.slice("order", F.lit(1), length.cast("int")))
+        .select("node", "n", shared.alias("shared"), F.col("start.gram").alias("rare"),
+                F.element_at("start", -1).alias("last")))
 
     # Rule 3: the least edited set of each block first, then sets of different components.
     blocks = rare.select("node", "n", "shared", F.explode("rare").alias("gram"))
@@ -151,7 +155,8 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
                                  "node", "n", "shared")).alias("head"), F.count("*").alias("size"))
              .filter("size > 1").select("gram", "head.*"))
     first = (blocks.alias("a").join(heads.alias("b"), "gram")
-             .filter((F.col("a.node") != F.col("b.node")) & _can_link(percent))
+             .filter((F.col("a.node") != F.col("b.node"))
+                     & _can_link(F.least("a.shared", "b.shared"), percent))
              .select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
              .distinct())
     links = scratch.keep(_verify(first, grams, percent))
@@ -165,7 +170,8 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     spread = scratch.keep(spread.join(mixed, "gram"))
     second = (spread.alias("a").join(spread.alias("b"), "gram")
               .filter((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
-                      & _can_link(percent)
+                      & _can_link(F.least("a.shared", "b.shared"), percent)
+                      & _can_link(_most_common(), percent)
                       # a pair that shares several n-grams counts at the first of them
                       & (F.get(F.array_intersect("a.rare", "b.rare"), F.lit(0)) == F.col("gram")))
               .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
