@@ -18,17 +18,24 @@ from xxhash import xxh3_64_intdigest
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
-TRAINING_ROWS = 8_000   # labelled documents that are fitted, half of each label if there are
+TRAINING_ROWS = 4_000   # labelled documents that are fitted, half of each label if there are
 LEAST_DOCUMENTS = 5     # a word must occur in so many of them to get a weight
+STEMS = (5, 7)          # lengths of the starts of words that count as words
 STEPS = 300
+RATE = 0.1              # largest change of a weight in a step
+PENALTY = 1e-4          # on the sum of absolute weights
 
 
 def _sentences(text: str | None) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """Spans of the sentences with words, all word hashes, and the sentence of each word."""
+    """Spans of the sentences with words, hashes of all words, and the sentence of each hash.
+
+    The starts of long words count as words, as endings vary.
+    """
     spans, hashes, owner = [], [], []
     for match in SENTENCE.finditer(text or ""):
         found = WORD.findall(match[0].lower())
         if found:
+            found += [word[:k] for k in STEMS for word in found if len(word) > k]
             owner += [len(spans)] * len(found)
             hashes += map(xxh3_64_intdigest, found)
             spans.append(match.span())
@@ -94,12 +101,15 @@ class ToxicityModel:
             odds = np.bincount(sentence, weight[column], minlength=start) + weight[-1]
             clean = np.bincount(document, np.logaddexp(0, odds), minlength=len(toxic))
             slope = np.where(toxic == 1, -1 / np.expm1(np.clip(clean, 1e-6, 500)), 1.0)
-            pull = slope[document] / (1 + np.exp(-odds))
+            pull = slope[document] / (1 + np.exp(-np.clip(odds, -500, 500)))
             gradient = np.append(np.bincount(column, pull[sentence], minlength=len(known)), pull.sum())
-            gradient = gradient / len(toxic) + 1e-4 * np.append(weight[:-1], 0)
+            gradient /= len(toxic)
             mean = 0.9 * mean + 0.1 * gradient
             square = 0.99 * square + 0.01 * gradient ** 2
-            weight -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            size = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            weight -= size * mean / (1 - 0.9 ** step)
+            # the penalty takes the same from all weights and leaves most at 0
+            weight[:-1] = np.sign(weight[:-1]) * np.maximum(np.abs(weight[:-1]) - size[:-1] * PENALTY, 0)
         return cls(known, weight[:-1], float(weight[-1]))
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
