@@ -103,8 +103,12 @@ def silhouette_table(assigned: DataFrame) -> DataFrame:
 
 def cluster_sweep(features: DataFrame, algorithms=ALGORITHMS, ks=range(2, 10),
                   max_iter: int = 10, seed: int = 42) -> DataFrame:
-    """Silhouette of every (algorithm, k) fit; all fits read one persisted copy of the features."""
-    cached = features.persist()
+    """Silhouette of every (algorithm, k) fit.
+
+    All fits read one persisted copy of the features; one that the caller made stays.
+    """
+    own = not features.is_cached
+    cached = features.persist() if own else features
     rows = []
     try:
         for algorithm in algorithms:
@@ -114,7 +118,8 @@ def cluster_sweep(features: DataFrame, algorithms=ALGORITHMS, ks=range(2, 10),
                 # a fit that collapsed into one cluster separates nothing: score 0
                 rows.append((algorithm, int(k), 0.0 if score is None else score))
     finally:
-        cached.unpersist()
+        if own:
+            cached.unpersist()
     spark = features.sparkSession
     return spark.createDataFrame(rows, "algorithm string, k int, silhouette double")
 

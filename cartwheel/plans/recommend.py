@@ -40,6 +40,16 @@ def top_interactions(spark, data_dir):
     return interactions.top_interactions(_matrix(spark, data_dir), k=20)
 
 
+def top_user_interactions(spark, data_dir):
+    """Each user's twenty strongest products, purchases first."""
+    return interactions.top_user_interactions(_matrix(spark, data_dir), k=20)
+
+
+def item_cooccurrence(spark, data_dir):
+    """Products carted or bought together in a session, ranked for each product."""
+    return recommend.item_cooccurrence(events(spark, data_dir))
+
+
 def interaction_slice(spark, data_dir):
     """A wide user-by-product block of strengths for the ten most interacted products."""
     m = _matrix(spark, data_dir)
@@ -149,7 +159,8 @@ def rerank_user_candidates(spark, data_dir):
 
 
 def _unseen(spark, data_dir, tables):
-    return recommend.exclude_seen(_rerank_user(spark, data_dir, tables), events(spark, data_dir))
+    return recommend.exclude_seen(_rerank_user(spark, data_dir, tables), events(spark, data_dir),
+                                  table(spark, data_dir, "rec_requests"))
 
 
 def exclude_seen(spark, data_dir):
@@ -266,6 +277,19 @@ TOP_INTERACTIONS_SQL = with_ctes(*_INTERACTIONS) + """
 SELECT CAST(r AS INTEGER) AS rank, user_id, product_id, views, carts, purchases, interaction
 FROM (SELECT *, row_number() OVER (ORDER BY interaction DESC, user_id, product_id) AS r FROM m)
 WHERE r <= 20"""
+TOP_USER_INTERACTIONS_SQL = with_ctes(*_INTERACTIONS) + """
+SELECT user_id, CAST(r AS INTEGER) AS rank, product_id, views, carts, purchases, interaction
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id
+                                   ORDER BY purchases DESC, interaction DESC, product_id) AS r FROM m)
+WHERE r <= 20"""
+ITEM_COOCCURRENCE_SQL = """
+WITH b AS (SELECT DISTINCT user_session, product_id FROM shop_events
+           WHERE event_type IN ('cart', 'purchase') AND user_session IS NOT NULL
+             AND product_id IS NOT NULL),
+p AS (SELECT a.product_id, o.product_id AS other_id, count(*) AS sessions
+      FROM b a JOIN b o USING (user_session) WHERE a.product_id <> o.product_id GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY product_id ORDER BY sessions DESC, other_id) AS INTEGER)
+       AS rank FROM p"""
 INTERACTION_SLICE_SQL = with_ctes(*_INTERACTIONS) + """,
 slots AS (SELECT product_id, row_number() OVER (ORDER BY n DESC, product_id) AS slot
           FROM (SELECT product_id, count(*) AS n FROM m GROUP BY product_id)
@@ -309,12 +333,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY user_id
 WHERE r <= 10"""
 HYBRID_RECOMMENDATIONS_SQL = with_ctes(*_USER_CHAIN, VECTORS_CTE, SIMILAR_CTE, RERANK_SIMILAR_CTE) + """,
 j AS (SELECT q.request_id, q.user_id, q.product_id AS anchor_id, rs.product_id,
-             rs.recommendation_score AS item_score, ruc.recommendation_score AS us
+             rs.recommendation_score AS item_score, ruc.recommendation_score AS us,
+             ruc.user_id IS NOT NULL AS matched
       FROM rec_requests q JOIN rsi rs ON rs.anchor_id = q.product_id
       LEFT JOIN ruc ON ruc.user_id = q.user_id AND ruc.product_id = rs.product_id),
-s AS (SELECT *, coalesce(us, low - 0.1 * abs(low)) AS user_score
-      FROM (SELECT *, min(us) OVER (PARTITION BY request_id) AS low FROM j)),
-p AS (SELECT *, CASE WHEN user_score IS NULL THEN item_score
+s AS (SELECT *, CASE WHEN matched THEN us ELSE low - 0.1 * abs(low) END AS user_score
+      FROM (SELECT *, min(us) OVER (PARTITION BY request_id) AS low,
+                   bool_or(matched) OVER (PARTITION BY request_id) AS any_match FROM j)),
+p AS (SELECT *, CASE WHEN NOT any_match THEN item_score
                      ELSE (item_score + user_score) / 2 END AS paired_score FROM s)
 SELECT request_id, user_id, anchor_id, CAST(r AS INTEGER) AS rank, product_id, item_score,
        user_score, paired_score

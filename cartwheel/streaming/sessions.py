@@ -10,15 +10,17 @@ from cartwheel.streaming.changelog import current, event_stream, run, write_batc
 
 
 def daily_session_changes(events: DataFrame) -> DataFrame:
-    """Distinct (day, session) pairs, then a count per day.
+    """Distinct (day, session) pairs, then a count of the sessions per day.
+
+    Events without a session are kept as one pair, so a day that has no other still counts 0.
 
     No watermark: a day is never closed, so an event however late still counts.  The
     de-duplication state holds one entry per session and day.
     """
-    pairs = (events.filter(F.col("event_time").isNotNull() & F.col("user_session").isNotNull())
+    pairs = (events.filter(F.col("event_time").isNotNull())
              .select(day_of("event_time").alias("day"), "user_session")
              .dropDuplicates(["day", "user_session"]))
-    return pairs.groupBy("day").agg(F.count(F.lit(1)).alias("sessions"))
+    return pairs.groupBy("day").agg(F.count("user_session").alias("sessions"))
 
 
 def update_daily_sessions(spark: SparkSession, source: str, out_dir: str,

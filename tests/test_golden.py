@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import (cleaning, features, interactions, profiling, recommend,
                                  segmentation)
+from cartwheel.streaming.sessions import daily_session_changes
 from tests.fixtures import golden
 
 
@@ -150,6 +151,24 @@ def test_hybrid_negative_low_is_still_a_penalty(spark):
     assert got[200] == pytest.approx(-0.55)
 
 
+def test_hybrid_keeps_a_null_user_score(spark):
+    req = spark.createDataFrame([(1, 7, 1)], "request_id long, user_id long, product_id long")
+    items = spark.createDataFrame([(1, 100, 0.2), (1, 200, 0.3)],
+                                  "anchor_id long, product_id long, recommendation_score double")
+    users = spark.createDataFrame([(7, 100, 0.4), (7, 200, None)],
+                                  "user_id long, product_id long, recommendation_score double")
+    got = [(r.product_id, r.user_score, r.paired_score) for r in
+           recommend.hybrid_recommendations(req, items, users).orderBy("rank").collect()]
+    assert got == [(100, 0.4, pytest.approx(0.3)), (200, None, None)]
+
+
+def test_streamed_sessions_keep_days_without_any(spark):
+    ev = spark.createDataFrame([("2024-03-01 10:00:00", None), ("2024-03-02 10:00:00", "a"),
+                                ("2024-03-02 11:00:00", None)], "event_time string, user_session string")
+    days = daily_session_changes(ev.withColumn("event_time", F.col("event_time").cast("timestamp")))
+    assert sorted(r.sessions for r in days.collect()) == [0, 1]
+
+
 def test_silhouette_two_clusters(spark):
     df = spark.createDataFrame(
         [(1, [0.0, 0.0], 0), (2, [0.0, 1.0], 0), (3, [10.0, 0.0], 1), (4, [10.0, 1.0], 1)],

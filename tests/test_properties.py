@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, factors, features, interactions, similarity
 from cartwheel.operators.topk import blocked_top_k
+from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
 from tests.conftest import data_dir
 
@@ -141,6 +142,16 @@ def test_lsh_recall_and_self_hit(spark):
     assert np.mean(recalls) >= 0.5
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd", "sf0.1"])
+def test_lsh_recall_on_shop_tables(spark, folder):
+    exact = jobs.similar_items_exact(spark, data_dir(folder)).select("anchor_id", "product_id")
+    found = jobs.similar_items_approx(spark, data_dir(folder)).select(
+        "anchor_id", "product_id", F.lit(1.0).alias("found"))
+    recall = (exact.join(found, ["anchor_id", "product_id"], "left").groupBy("anchor_id")
+              .agg((F.count("found") / F.count(F.lit(1))).alias("r")).agg(F.avg("r")).first()[0])
+    assert recall >= 0.5
+
+
 def test_item_vectors_are_unit(spark):
     vec = similarity.item_vectors(spark.read.parquet(f"{data_dir('sf0.01')}/product_factors.parquet"))
     norms = vec.filter(~F.col("is_zero")).select(
