@@ -350,3 +350,12 @@ def purchase_paths(events: DataFrame) -> DataFrame:
                       count_if(carted).alias("carted_before"),
                       count_if(viewed & carted).alias("viewed_and_carted"),
                       count_if(~viewed & ~carted).alias("neither"))
+
+
+def session_duration(events: DataFrame) -> DataFrame:
+    """Mean seconds from first to last event of the sessions that start on each UTC day."""
+    spans = (events.filter("user_session IS NOT NULL AND event_time IS NOT NULL")
+             .groupBy("user_session")
+             .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")))
+    seconds = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(1e6)
+    return spans.groupBy(day_of("first").alias("day")).agg(F.avg(seconds).alias("mean_seconds"))

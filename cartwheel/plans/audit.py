@@ -138,6 +138,11 @@ def interaction_counts(spark, data_dir):
     return profiling.interaction_counts(events(spark, data_dir))
 
 
+def session_duration(spark, data_dir):
+    """Mean session length for each day on which sessions start."""
+    return profiling.session_duration(events(spark, data_dir))
+
+
 def session_durations(spark, data_dir):
     """Sessions starting each day and their mean and longest duration."""
     return profiling.session_durations(events(spark, data_dir))
@@ -374,3 +379,8 @@ SELECT count(*) AS purchased_pairs,
        count(*) FILTER (WHERE coalesce(v <= buy, false) AND coalesce(c <= buy, false)) AS viewed_and_carted,
        count(*) FILTER (WHERE NOT coalesce(v <= buy, false) AND NOT coalesce(c <= buy, false)) AS neither
 FROM p WHERE buy IS NOT NULL"""
+
+SESSION_DURATION_SQL = """
+WITH s AS (SELECT min(event_time) AS a, max(event_time) AS b FROM shop_events
+           WHERE user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY user_session)
+SELECT CAST(a AS DATE) AS day, avg((epoch_us(b) - epoch_us(a)) / 1e6) AS mean_seconds FROM s GROUP BY 1"""

@@ -128,3 +128,12 @@ def test_csv_reader_keeps_bad_rows(spark, scratch):
     rows = read_events_csv(spark, path, corrupt_column="_corrupt").collect()
     assert len(rows) == 2
     assert rows[1].price is None and rows[1]._corrupt is not None
+
+
+def test_load_reports_have_totals(spark, scratch):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/raw_event_lines.parquet")
+    out = f"{scratch}/landed"
+    loaded = sum(r.rows for r in landing.ingest_files(spark, lines, out).collect())
+    landing.ingest_files(spark, lines, out)  # nothing is new
+    totals = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/reports").filter("status = 'total'")
+    assert loaded > 0 and sorted(r.rows for r in totals.collect()) == [0, loaded]
