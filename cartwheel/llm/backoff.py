@@ -23,7 +23,7 @@ from cartwheel.llm.text import chain, word_hashes
 
 BUCKETS = 1 << 18
 BACKOFF = 0.4
-PARTITION_PAIRS = 4_000_000
+PARTITION_PAIRS = 1_500_000
 SAMPLE_ROWS = 10_000   # rows searched for frequent pairs; a choice of route, not of result
 FREQUENT = 20_000      # most pairs counted beforehand
 SLICE_CHARS = 4 << 20
@@ -141,9 +141,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
             out = []
             for i in range(parts):
                 mine = order[cuts[i]:cuts[i + 1]]
-                # what is known already travels with one of the parts
-                base = known if i == int(keys[0]) % parts else np.empty(0)
-                out.append((i, keys.tobytes(), base.tobytes(), row[mine].astype(np.int32).tobytes(),
+                # each part gets the keys it needs; one gets all, with what is known already
+                whole = i == int(keys[0]) % parts
+                here = np.arange(len(made)) if whole else np.unique(row[mine])
+                base = known if whole else np.empty(0)
+                out.append((i, keys[here].tobytes(), base.tobytes(),
+                            np.searchsorted(here, row[mine]).astype(np.int32).tobytes(),
                             pair[mine].tobytes(), own[mine].astype(np.int32).tobytes(),
                             unseen[mine].astype(np.float32).tobytes()))
             yield pa.RecordBatch.from_arrays(
