@@ -91,8 +91,10 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
                                                                  .dataType))))
 
 
-def _mask(text: str, spans: list[tuple[int, int]]) -> str:
+def _mask(text: str | None, spans: list[tuple[int, int]]) -> str | None:
     """The text with every span, or run of overlapping spans, replaced by the mask."""
+    if not text or not spans:
+        return text
     out, at = [], 0
     for start, end in spans:
         if start >= at:
