@@ -4,9 +4,10 @@ A word w after u scores count(u w) / count(u), or 0.4 x count(w) / words if no o
 has the pair.  A document's own counts are left out; else every text would know itself.
 
 Pair counts are partitioned by hash.  Each document sends its distinct pairs to the partitions,
-where they are counted, joined with the counts and summed per document: one shuffle.  Single
-words are counted in a fixed number of hash buckets, small enough for every task.  The few
-pairs so frequent that one partition would fill up are counted beforehand and never shuffled.
+where they are counted and joined with the counts.  The partial sums go back in one array for
+each chunk of documents and are added up per document.  Single words are counted in a fixed
+number of hash buckets, small enough for every task.  The few pairs so frequent that one
+partition would fill up are counted beforehand and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,7 +117,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per row: ``doc_id``, ``n_pairs``
     (pairs of neighbouring words) and ``score`` (natural log, mostly below 0; higher is more
     like the corpus).  A text with fewer than two words, or NULL, has 0 pairs and a NULL score.
-    Repeated rows count as documents of their own and score alike.
+    Repeated rows count as documents of their own and score alike.  ``docs`` should be a stored
+    table: a task that is repeated after a loss must find its rows in the same order.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     texts = docs.select("key", "text").filter("text IS NOT NULL")
@@ -127,31 +130,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     shared = spark.sparkContext.broadcast((words, total, frequent, frequent_counts))
 
     def deal(batches):
-        for keys, found in _slices(batches):
+        first = TaskContext.get().partitionId() << 32
+        for chunk, (keys, found) in enumerate(_slices(batches), first):
             made = [_document(h, *shared.value) for h in found if len(h) > 1]
             keys = np.array([k for k, h in zip(keys, found) if len(h) > 1], np.int64)
             if not made:
                 continue
-            row = np.repeat(np.arange(len(made)), [len(m[0]) for m in made])
+            row = np.repeat(np.arange(len(made), dtype=np.int32), [len(m[0]) for m in made])
             pair, own, unseen = (np.concatenate([m[i] for m in made]) for i in range(3))
             part = (pair % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(parts + 1))
+            # one part also carries the keys, with what is known already
+            whole = int(keys[0]) % parts
+            used = np.union1d(part, [whole])
+            cuts = np.append(np.searchsorted(part[order], used), len(order))
             known = np.array([m[3] for m in made])
             out = []
-            for i in range(parts):
-                mine = order[cuts[i]:cuts[i + 1]]
-                # each part gets the keys it needs; one gets all, with what is known already
-                whole = i == int(keys[0]) % parts
-                here = np.arange(len(made)) if whole else np.unique(row[mine])
-                base = known if whole else np.empty(0)
-                out.append((i, keys[here].tobytes(), base.tobytes(),
-                            np.searchsorted(here, row[mine]).astype(np.int32).tobytes(),
+            for i, start, end in zip(used.tolist(), cuts, cuts[1:]):
+                mine = order[start:end]
+                out.append((i, chunk, keys.tobytes() if i == whole else b"",
+                            known.tobytes() if i == whole else b"", row[mine].tobytes(),
                             pair[mine].tobytes(), own[mine].astype(np.int32).tobytes(),
                             unseen[mine].astype(np.float32).tobytes()))
+            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int32() if i == 0 else pa.binary()) for i, x in enumerate(zip(*out))],
-                ["part", "keys", "known", "row", "pair", "own", "unseen"])
+                [pa.array(x, kind) for x, kind in zip(zip(*out), kinds)],
+                ["part", "chunk", "keys", "known", "row", "pair", "own", "unseen"])
 
     def join_counts(group: pd.DataFrame) -> pd.DataFrame:
         pair, own, unseen = (np.concatenate([np.frombuffer(x, t) for x in group[c]]) for c, t in
@@ -159,18 +163,27 @@ def score_documents(docs: DataFrame) -> DataFrame:
         _, inverse = np.unique(pair, return_inverse=True)
         rest = np.bincount(inverse, own)[inverse] - own if len(pair) else own
         value = own * np.where(rest > 0, np.log(np.maximum(rest, 1)), unseen)
-        keys, sums, at = [], [], 0
-        for ids, known, row in zip(group["keys"], group["known"], group["row"]):
-            ids, row = np.frombuffer(ids, np.int64), np.frombuffer(row, np.int32)
-            score = np.bincount(row, value[at:at + len(row)], minlength=len(ids))
-            keys.append(ids)
-            sums.append(score + np.frombuffer(known) if known else score)
-            at += len(row)
-        return pd.DataFrame({"key": np.concatenate(keys), "score": np.concatenate(sums)})
-
-    scored = (texts.mapInArrow(deal, "part int, keys binary, known binary, row binary, pair binary, "
-                                     "own binary, unseen binary")
-              .groupBy("part").applyInPandas(join_counts, "key long, score double")
+        rows, sums, at = [], [], 0
+        for row in group["row"]:
+            row, inverse = np.unique(np.frombuffer(row, np.int32), return_inverse=True)
+            here = value[at:at + len(inverse)]
+            rows.append(row.tobytes())
+            sums.append(np.bincount(inverse, here, len(row)).astype(np.float32).tobytes())
+            at += len(inverse)
+        return group[["chunk", "keys", "known"]].assign(row=rows, sums=sums)
+
+    def add_up(group: pd.DataFrame) -> pd.DataFrame:
+        keys = np.frombuffer(b"".join(group["keys"]), np.int64)
+        row = np.frombuffer(b"".join(group["row"]), np.int32)
+        sums = np.frombuffer(b"".join(group["sums"]), np.float32)
+        known = np.frombuffer(b"".join(group["known"]))
+        return pd.DataFrame({"key": keys, "score": known + np.bincount(row, sums, len(keys))})
+
+    scored = (texts.mapInArrow(deal, "part int, chunk long, keys binary, known binary, row binary, "
+                                     "pair binary, own binary, unseen binary")
+              .groupBy("part").applyInPandas(
+                  join_counts, "chunk long, keys binary, known binary, row binary, sums binary")
+              .groupBy("chunk").applyInPandas(add_up, "key long, score double")
               .groupBy("key").agg(F.sum("score").alias("score")))
     n_words = F.size(F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     sizes = docs.select("doc_id", "key", F.greatest(
