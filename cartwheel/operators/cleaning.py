@@ -148,9 +148,21 @@ def user_timeline(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def first_events(events: DataFrame, n: int = 10_000) -> DataFrame:
-    """The first n events by time, then by the other columns in schema order (NULLs last)."""
+    """The first n events by time, then by the other columns in schema order (NULLs last).
+
+    Row counts per second tell where the first n events end, so only those seconds are sorted,
+    not n rows of every partition.  With fewer than n timed events all rows are sorted.
+    """
+    from pyspark.sql import Window
     order = ordered([(c, "asc") for c in EVENT_COLUMNS])
-    return events.orderBy(*order).limit(n)
+    seconds = (events.filter(F.col("event_time").isNotNull())
+               .groupBy(F.date_trunc("second", "event_time").alias("second"))
+               .agg(F.count(F.lit(1)).alias("size")).orderBy("second").limit(n))
+    running = F.sum("size").over(Window.orderBy("second"))  # over n rows at most
+    last = (seconds.select("second", running.alias("rows")).filter(F.col("rows") >= n)
+            .select(F.min("second")).scalar())
+    early = F.col("event_time") < last + F.expr("INTERVAL 1 SECOND")
+    return events.filter(last.isNull() | early).orderBy(*order).limit(n)
 
 
 def head_rows(df: DataFrame, n: int, order_by) -> DataFrame:

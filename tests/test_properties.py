@@ -8,6 +8,7 @@ from cartwheel.operators import cleaning, factors, features, interactions, simil
 from cartwheel.operators.topk import blocked_top_k
 from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
+from cartwheel.sources.events import EVENT_COLUMNS
 from tests.conftest import data_dir
 
 
@@ -24,6 +25,16 @@ def test_dedupe_is_idempotent_and_keyed(events):
     assert keys.filter("count > 1").count() == 0
 
 
+def test_first_events_match_a_full_sort(events):
+    order = [F.col(c).asc_nulls_last() for c in EVENT_COLUMNS]
+    timed = events.filter("event_time IS NOT NULL").count()
+    for n in (1, 100, timed + 1):  # the last one also needs an event without a time
+        got = cleaning.first_events(events, n).collect()
+        # repr, as NaN prices never equal themselves
+        assert repr(got) == repr(events.orderBy(*order).limit(n).collect())
+    assert got[-1]["event_time"] is None
+
+
 def test_cart_cap_laws(events):
     once = cleaning.cap_session_carts(events)
     twice = cleaning.cap_session_carts(once)
