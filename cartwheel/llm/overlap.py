@@ -98,15 +98,15 @@ def _most_common() -> Column:
 
 
 def _verify(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that link: partial overlaps by fragment, summed per pair."""
+    """The rows of ``pairs`` whose sets ``a`` and ``b`` link: overlaps by fragment, summed."""
     sides = [grams.select(F.col("node").alias(s), F.col("fragment"), F.col("n").alias(f"n_{s}"),
                           F.col("grams").alias(f"grams_{s}")) for s in "ab"]
     partial = (pairs.join(sides[0], "a").join(sides[1], ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b",
+               .select(*pairs.columns, "n_a", "n_b",
                        F.size(F.array_intersect("grams_a", "grams_b")).alias("common")))
-    total = partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("common").alias("common"))
+    total = partial.groupBy(*pairs.columns, "n_a", "n_b").agg(F.sum("common").alias("common"))
     return total.filter(100 * F.col("common") >= percent
-                        * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+                        * (F.col("n_a") + F.col("n_b") - F.col("common"))).select(*pairs.columns)
 
 
 def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -174,11 +174,14 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
                       & _can_link(_most_common(), percent)
                       # a pair that shares several n-grams counts at the first of them
                       & (F.get(F.array_intersect("a.rare", "b.rare"), F.lit(0)) == F.col("gram")))
-              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    links = links.unionByName(_verify(scratch.keep(second), grams, percent))
-    roots = components(links, scratch)
-
-    named = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
+                      F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")))
+    links = _verify(scratch.keep(second), grams, percent)
+    merged = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")), scratch)
+
+    named = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+             .join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+             .withColumn("root", F.coalesce("top", "root")))
     lowest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return named.join(lowest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),

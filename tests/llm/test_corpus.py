@@ -8,7 +8,9 @@ import pytest
 
 from cartwheel.llm.backoff import score_documents
 from cartwheel.llm.decontamination import contained_items
+from cartwheel.llm.graph import components as linked_nodes
 from cartwheel.llm.overlap import overlap_components
+from cartwheel.llm.tables import Scratch
 from cartwheel.llm.text import shingles, words
 from tests.conftest import data_dir
 
@@ -48,6 +50,14 @@ def test_overlap_of_near_copies_and_odd_rows(spark):
     assert overlap_components(docs.limit(0)).count() == 0
 
 
+def test_linked_nodes_of_chains_stars_and_rings(spark):
+    links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(30, 45)]
+    links += [(60, 61), (61, 62), (62, 60), (60, 61), (70, 70)]
+    found = linked_nodes(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test"))
+    expected = {(i, 0) for i in range(21)} | {(i, 30) for i in [*range(30, 45), 50]}
+    assert sorted(map(tuple, found.collect())) == sorted(expected | {(60, 60), (61, 60), (62, 60)})
+
+
 def test_contained_items(spark):
     item = " ".join(f"q{i}" for i in range(30))
     cut = " ".join(f"q{i}" for i in range(3, 30))     # 23 of 26 n-grams
