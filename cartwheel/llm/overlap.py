@@ -181,8 +181,10 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
 
     named = (members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
              .join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
-             .withColumn("root", F.coalesce("top", "root")))
-    lowest = named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
+             .select("doc_id", "n", F.coalesce("top", "root").alias("root")))
+    # written first: Spark splits the rows of a large component only in a join of plain tables
+    named = scratch.keep(named)
+    lowest = scratch.keep(named.filter("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest")))
     return named.join(lowest, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("n") > 0, F.col("lowest")).otherwise(F.col("doc_id")).alias("component_id"))
