@@ -56,14 +56,6 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Replace a Parquet table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def write_new(df: DataFrame, path: str) -> None:
     """Write a Parquet table to a path that must not exist yet (nothing is replaced)."""
     df.write.mode("errorifexists").parquet(path)

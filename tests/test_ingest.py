@@ -5,8 +5,9 @@ import datetime as dt
 import io
 import re
 
+from cartwheel.operators.cleaning import normalize_events
 from cartwheel.sources import landing
-from cartwheel.sources.events import EVENT_COLUMNS, read_events_csv
+from cartwheel.sources.events import EVENT_COLUMNS, read_events_csv, write_if_absent
 from tests.conftest import data_dir
 
 HEADER = ",".join(EVENT_COLUMNS)
@@ -137,3 +138,19 @@ def test_load_reports_have_totals(spark, scratch):
     landing.ingest_files(spark, lines, out)  # nothing is new
     totals = spark.read.option("recursiveFileLookup", True).parquet(f"{out}/reports").filter("status = 'total'")
     assert loaded > 0 and sorted(r.rows for r in totals.collect()) == [0, loaded]
+
+
+def test_untyped_columns_are_coerced(spark):
+    rows = [("2024-05-01 10:00:00", "1", "10", "7"), ("soon", "x1", None, "")]
+    df = spark.createDataFrame(rows, "event_time string, product_id string, category_id string, user_id string")
+    typed = normalize_events(df)
+    assert [kind for _, kind in typed.dtypes] == ["timestamp", "bigint", "bigint", "bigint"]
+    first, second = typed.withColumn("event_time", typed.event_time.cast("string")).collect()
+    assert tuple(first) == ("2024-05-01 10:00:00", 1, 10, 7)
+    assert tuple(second) == (None, None, None, None)
+
+
+def test_existing_table_is_left_alone(spark, scratch):
+    for n in (3, 5):
+        write_if_absent(spark.range(n), f"{scratch}/table")
+    assert spark.read.parquet(f"{scratch}/table").count() == 3
