@@ -3,15 +3,17 @@
 A word w after u scores count(u w) / count(u), or 0.4 x count(w) / words if no other document
 has the pair.  A document's own counts are left out; else every text would know itself.
 
-Pair counts are partitioned by hash.  Each document sends its distinct pairs to the partitions,
-where they are counted and joined with the counts.  The partial sums go back in one array for
-each chunk of documents and are added up per document.  Single words are counted in a fixed
-number of hash buckets, small enough for every task.  The few pairs so frequent that one
-partition would fill up are counted beforehand and never shuffled.
+Counts are exact.  Those of words and of pairs are partitioned by hash, as both tables grow with
+the corpus.  Documents travel in chunks.  Each chunk first asks the partitions for the counts of its
+words and meets the answers together with its texts.  Then it sends the distinct pairs of each
+document to the partitions, where they are counted; the partial sums go back in one array for
+each chunk and are added up per document.  The few words and pairs so frequent that they would
+fill a partition, or be asked for by every chunk, are counted beforehand and never shuffled.
 """
 
 from __future__ import annotations
 
+import bz2
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,68 +23,78 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.text import chain, word_hashes
+from cartwheel.llm.text import chain, word_hashes, words
 
-BUCKETS = 1 << 18
 BACKOFF = 0.4
 PARTITION_PAIRS = 1_500_000
-SAMPLE_ROWS = 10_000   # rows searched for frequent pairs; a choice of route, not of result
-FREQUENT = 20_000      # most pairs counted beforehand
+SAMPLE_ROWS = 10_000   # rows searched for frequent words and pairs; a choice of route, not of result
+# By length: in how many of these rows a word or pair is frequent, and how many are kept at most.
+FREQUENT = {1: (3, 100_000), 2: (20, 20_000)}
 SLICE_CHARS = 4 << 20
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Keys and word hashes of some documents at a time, bounded by their length."""
-    keys, found, size = [], [], 0
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list[np.ndarray]]]:
+    """Keys, texts and word hashes of some documents at a time, bounded by their length."""
+    keys, texts, found, size = [], [], [], 0
     for batch in batches:
         for key, text in zip(batch.column("key"), batch.column("text")):
             keys.append(key.as_py())
-            found.append(word_hashes(text.as_py()))
+            texts.append(text.as_py())
+            found.append(word_hashes(texts[-1]))
             size += 8 * len(found[-1])
             if size > SLICE_CHARS:
-                yield keys, found
-                keys, found, size = [], [], 0
+                yield keys, texts, found
+                keys, texts, found, size = [], [], [], 0
     if keys:
-        yield keys, found
+        yield keys, texts, found
 
 
-def _bucket(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(20)).astype(np.int64) & (BUCKETS - 1)
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple]]:
+    """Slices with a number that no other task uses."""
+    return enumerate(_slices(batches), TaskContext.get().partitionId() << 32)
 
 
-def _frequent_pairs(docs: DataFrame) -> np.ndarray:
-    """Hashes of the pairs that lead a bounded sample of rows, sorted."""
+def _frequent(docs: DataFrame, share: float, width: int) -> np.ndarray:
+    """Hashes of the words or pairs that lead a bounded sample of rows, sorted."""
+    least, most = FREQUENT[width]
+
     def count(batches):
-        pairs = [np.unique(chain(h, 2)) for _, found in _slices(batches) for h in found if len(h) > 1]
-        if pairs:
-            pair, rows = np.unique(np.concatenate(pairs), return_counts=True)
-            top = np.argsort(-rows, kind="stable")[:FREQUENT]
-            yield pa.RecordBatch.from_arrays([pa.array(pair[top].view(np.int64)), pa.array(rows[top])],
-                                             ["pair", "rows"])
-    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
-    rows = (docs.sample(share, seed=1).mapInArrow(count, "pair long, rows long")
-            .groupBy("pair").agg(F.sum("rows").alias("rows"))
-            .filter(F.col("rows") * 500 >= SAMPLE_ROWS).orderBy(F.desc("rows")).limit(FREQUENT))
-    return np.sort(np.array([r.pair for r in rows.collect()], np.int64).view(np.uint64))
-
-
-def _word_counts(docs: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Counts over all rows: words by bucket, and each frequent pair."""
+        grams = [np.unique(chain(h, 2) if width == 2 else h)
+                 for _, _, found in _slices(batches) for h in found if len(h) >= width]
+        if grams:
+            gram, rows = np.unique(np.concatenate(grams), return_counts=True)
+            top = np.argsort(-rows, kind="stable")[:most]
+            yield pa.RecordBatch.from_arrays([pa.array(gram[top].view(np.int64)), pa.array(rows[top])],
+                                             ["gram", "rows"])
+    rows = (docs.sample(share, seed=1).mapInArrow(count, "gram long, rows long")
+            .groupBy("gram").agg(F.sum("rows").alias("rows"))
+            .filter(F.col("rows") >= least).orderBy(F.desc("rows")).limit(most))
+    return np.sort(rows.toPandas()["gram"].to_numpy(np.int64).view(np.uint64))
+
+
+def _frequent_counts(docs: DataFrame, single: np.ndarray, pairs: np.ndarray
+                     ) -> tuple[np.ndarray, np.ndarray, int]:
+    """Counts over all rows: each frequent word, each frequent pair, and all words together."""
+    size = len(single) + len(pairs) + 1
+
     def count(batches):
-        total = np.zeros(BUCKETS + len(frequent), np.int64)
-        for _, found in _slices(batches):
-            total[:BUCKETS] += np.bincount(_bucket(np.concatenate(found)), minlength=BUCKETS)
-            for h in found if len(frequent) else []:
+        total = np.zeros(size, np.int64)
+        for _, _, found in _slices(batches):
+            every = np.concatenate(found)
+            at, known = _lookup(every, single)
+            total += np.bincount(at[known], minlength=size)
+            total[-1] += len(every)
+            for h in found if len(pairs) else []:
                 if len(h) > 1:
-                    at, known = _lookup(chain(h, 2), frequent)
-                    np.add.at(total, BUCKETS + at[known], 1)
+                    at, known = _lookup(chain(h, 2), pairs)
+                    np.add.at(total, len(single) + at[known], 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["place", "count"])
     rows = (docs.mapInArrow(count, "place long, count long").groupBy("place")
-            .agg(F.sum("count").alias("count")).toPandas())  # BUCKETS + FREQUENT rows at most
-    total = np.zeros(BUCKETS + len(frequent), np.int64)
+            .agg(F.sum("count").alias("count")).toPandas())  # as many rows as FREQUENT allows, and one
+    total = np.zeros(size, np.int64)
     total[rows["place"].to_numpy(np.int64)] = rows["count"]
-    return total[:BUCKETS], total[BUCKETS:]
+    return total[:len(single)], total[len(single):-1], int(total[-1])
 
 
 def _lookup(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,14 +105,22 @@ def _lookup(values: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, table[at] == values
 
 
-def _document(hashes, words, total, frequent, frequent_counts):
+def _deal(values: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each partition that some of the hashes belong to, with their places."""
+    part = (values % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    used, starts = np.unique(part[order], return_index=True)
+    return zip(used.tolist(), np.split(order, starts[1:]))
+
+
+def _document(hashes, counts, total, frequent, frequent_counts):
     """A document's pairs that must be counted, and what is known of its score already.
 
-    Each pair has its own count in the document and its value if no other document has it.
+    ``counts`` has the count of each word in all documents.  Each pair has its own count in the
+    document and its value if no other document has it.
     """
-    bucket = _bucket(hashes)
-    _, inverse, own_words = np.unique(bucket, return_inverse=True, return_counts=True)
-    others = np.maximum(words[bucket] - own_words[inverse], 1)
+    _, inverse, own_words = np.unique(hashes, return_inverse=True, return_counts=True)
+    others = np.maximum(counts - own_words[inverse], 1)
     before, after = np.log(others[:-1]), np.log(others[1:] / max(total - len(hashes), 1))
     pair, first, own = np.unique(chain(hashes, 2), return_index=True, return_counts=True)
     score = -(own * before[first]).sum()
@@ -122,40 +142,74 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
     texts = docs.select("key", "text").filter("text IS NOT NULL")
-    frequent = _frequent_pairs(texts)
-    words, frequent_counts = _word_counts(texts, frequent)
-    total = int(words.sum())
+    share = min(1.0, SAMPLE_ROWS / max(texts.count(), 1))
+    single, frequent = (_frequent(texts, share, width) for width in (1, 2))
+    single_counts, frequent_counts, total = _frequent_counts(texts, single, frequent)
     parts = max(total // PARTITION_PAIRS + 1, 8)
+    word_parts = max((total - int(single_counts.sum())) // PARTITION_PAIRS + 1, 8)
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast((words, total, frequent, frequent_counts))
-
-    def deal(batches):
-        first = TaskContext.get().partitionId() << 32
-        for chunk, (keys, found) in enumerate(_slices(batches), first):
-            made = [_document(h, *shared.value) for h in found if len(h) > 1]
-            keys = np.array([k for k, h in zip(keys, found) if len(h) > 1], np.int64)
-            if not made:
-                continue
-            row = np.repeat(np.arange(len(made), dtype=np.int32), [len(m[0]) for m in made])
-            pair, own, unseen = (np.concatenate([m[i] for m in made]) for i in range(3))
-            part = (pair % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            # one part also carries the keys, with what is known already
-            whole = int(keys[0]) % parts
-            used = np.union1d(part, [whole])
-            cuts = np.append(np.searchsorted(part[order], used), len(order))
-            known = np.array([m[3] for m in made])
-            out = []
-            for i, start, end in zip(used.tolist(), cuts, cuts[1:]):
-                mine = order[start:end]
-                out.append((i, chunk, keys.tobytes() if i == whole else b"",
-                            known.tobytes() if i == whole else b"", row[mine].tobytes(),
-                            pair[mine].tobytes(), own[mine].astype(np.int32).tobytes(),
-                            unseen[mine].astype(np.float32).tobytes()))
-            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
+    shared = spark.sparkContext.broadcast((single, single_counts, frequent, frequent_counts))
+
+    def ask(batches):
+        for chunk, (_, _, found) in _chunks(batches):
+            word, own = np.unique(np.concatenate(found), return_counts=True)
+            rare = ~_lookup(word, shared.value[0])[1]
+            word, own = word[rare], own[rare].astype(np.int32)
+            out = [(part, chunk, word[mine].tobytes(), own[mine].tobytes())
+                   for part, mine in _deal(word, word_parts)] if len(word) else []
+            yield pa.RecordBatch.from_pylist(
+                [dict(zip(("part", "chunk", "word", "count"), row)) for row in out],
+                pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("word", pa.binary()),
+                           ("count", pa.binary())]))
+
+    def count_words(group: pd.DataFrame) -> pd.DataFrame:
+        word = np.frombuffer(b"".join(group["word"]), np.uint64)
+        own = np.frombuffer(b"".join(group["count"]), np.int32)
+        _, inverse = np.unique(word, return_inverse=True)
+        count = np.bincount(inverse, own).astype(np.int64)[inverse]
+        ends = np.cumsum([len(x) // 8 for x in group["word"]])[:-1]
+        # in the order of the words, which the chunk knows
+        return group[["chunk", "part"]].assign(count=[x.tobytes() for x in np.split(count, ends)])
+
+    def pack(batches):
+        for chunk, (keys, texts, _) in _chunks(batches):
+            lines = b"\n".join(b" ".join(words(text)) for text in texts)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, kind) for x, kind in zip(zip(*out), kinds)],
-                ["part", "chunk", "keys", "known", "row", "pair", "own", "unseen"])
+                [pa.array([chunk]), pa.array([np.array(keys, np.int64).tobytes()]),
+                 pa.array([bz2.compress(lines)])], ["chunk", "keys", "texts"])
+
+    def deal(packed: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        single, single_counts, frequent, frequent_counts = shared.value
+        chunk, keys, texts = packed[["chunk", "keys", "texts"]].iloc[0]
+        found = [word_hashes(line.decode()) for line in bz2.decompress(texts).split(b"\n")]
+        every = np.concatenate(found)
+        word, inverse = np.unique(every, return_inverse=True)
+        at, known = _lookup(word, single)
+        count = np.zeros(len(word), np.int64)
+        count[known] = single_counts[at[known]]
+        rare = np.flatnonzero(~known)
+        answer = dict(zip(answers["part"], answers["count"]))
+        for part, mine in _deal(word[rare], word_parts) if len(rare) else []:
+            count[rare[mine]] = np.frombuffer(answer[part], np.int64)
+        counts = np.split(count[inverse], np.cumsum([len(h) for h in found])[:-1])
+        long = [i for i, h in enumerate(found) if len(h) > 1]
+        if not long:
+            return pd.DataFrame()
+        made = [_document(found[i], counts[i], total, frequent, frequent_counts) for i in long]
+        keys = np.frombuffer(keys, np.int64)[long]
+        row = np.repeat(np.arange(len(made), dtype=np.int32), [len(m[0]) for m in made])
+        pair, own, unseen = (np.concatenate([m[i] for m in made]) for i in range(3))
+        dealt = dict(_deal(pair, parts))
+        # one part also carries the keys, with what is known already
+        whole = int(keys[0]) % parts
+        dealt.setdefault(whole, np.empty(0, np.int64))
+        known = np.array([m[3] for m in made])
+        return pd.DataFrame(
+            [(part, chunk, keys.tobytes() if part == whole else b"",
+              known.tobytes() if part == whole else b"", row[mine].tobytes(),
+              pair[mine].tobytes(), own[mine].astype(np.int32).tobytes(),
+              unseen[mine].astype(np.float32).tobytes()) for part, mine in dealt.items()],
+            columns=["part", "chunk", "keys", "known", "row", "pair", "own", "unseen"])
 
     def join_counts(group: pd.DataFrame) -> pd.DataFrame:
         pair, own, unseen = (np.concatenate([np.frombuffer(x, t) for x in group[c]]) for c, t in
@@ -179,8 +233,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
         known = np.frombuffer(b"".join(group["known"]))
         return pd.DataFrame({"key": keys, "score": known + np.bincount(row, sums, len(keys))})
 
-    scored = (texts.mapInArrow(deal, "part int, chunk long, keys binary, known binary, row binary, "
-                                     "pair binary, own binary, unseen binary")
+    answers = (texts.mapInArrow(ask, "part int, chunk long, word binary, count binary")
+               .groupBy("part").applyInPandas(count_words, "chunk long, part int, count binary"))
+    scored = (texts.mapInArrow(pack, "chunk long, keys binary, texts binary").groupBy("chunk")
+              .cogroup(answers.groupBy("chunk")).applyInPandas(
+                  deal, "part int, chunk long, keys binary, known binary, row binary, "
+                        "pair binary, own binary, unseen binary")
               .groupBy("part").applyInPandas(
                   join_counts, "chunk long, keys binary, known binary, row binary, sums binary")
               .groupBy("chunk").applyInPandas(add_up, "key long, score double")

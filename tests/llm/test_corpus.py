@@ -95,3 +95,13 @@ def test_backoff_scores(spark):
         assert row.n_pairs == max(len(w) - 1, 0)
         assert row.score is None if len(w) < 2 else math.isclose(row.score, want / (len(w) - 1), rel_tol=1e-5)
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_backoff_counts_every_word_on_its_own(spark):
+    # every word stands in two documents, next to other words in each
+    size, width = 300_000, 1000
+    rows = [" ".join(f"w{i}" for i in range(k, k + width)) for k in range(0, size, width)]
+    rows += [" ".join(f"w{i}" for i in range(k, size, size // width)) for k in range(size // width)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    want = math.log(0.4 / (2 * size - width))
+    assert all(math.isclose(r.score, want, rel_tol=1e-5) for r in score_documents(docs).collect())
