@@ -1,7 +1,8 @@
 """Credentials in texts, told apart by how many owners share them.
 
-A credential that many unrelated owners publish is an example copied from some manual.  One
-that a single owner has is likely to be live.
+A credential that many unrelated owners publish in texts of their own is an example copied from
+some manual.  One that a single owner has is likely to be live, also if others hold copies of the
+text it stands in.
 """
 
 from __future__ import annotations
@@ -67,25 +68,27 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     ``docs`` needs ``doc_id``, ``text`` and the columns that name the owner and the repository
     (by default each document is a repository of its source).  Returns one row per row of
     ``docs``: ``doc_id``, ``key`` (a hash of id and text) and ``spans``, an array of structs
-    ``start, rank, end, kind, owners, repositories, live``.  ``live`` is false from
-    ``example_owners`` distinct owners on.  A NULL text has no span; a NULL owner or
-    repository counts as none, so an unowned credential stays live.
+    ``start, rank, end, kind, owners, repositories, texts, live``.  ``live`` is false if at
+    least ``example_owners`` distinct owners have it, in as many distinct texts.  A NULL text has no
+    span; a NULL owner or repository counts as none, so an unowned credential stays live.
     """
     scratch = Scratch(docs.sparkSession, "secrets")
     found = scratch.keep(
         docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
-                    F.col(repository).cast("string").alias("repository"), _row_key().alias("key"), "text")
+                    F.col(repository).cast("string").alias("repository"), _row_key().alias("key"),
+                    F.xxhash64("text").alias("body"), "text")
         .mapInArrow(_scan, f"doc_id {dict(docs.dtypes)['doc_id']}, owner string, "
-                           f"repository string, key long, found {FOUND}"))
-    each = found.select("key", "owner", "repository", F.explode("found").alias("hit"))
-    shared = (each.select(F.col("hit.value").alias("value"), "owner", "repository").distinct()
+                           f"repository string, key long, body long, found {FOUND}"))
+    each = found.select("key", "owner", "repository", "body", F.explode("found").alias("hit"))
+    shared = (each.select(F.col("hit.value").alias("value"), "owner", "repository", "body").distinct()
               .groupBy("value").agg(F.countDistinct("owner").alias("owners"),
-                                    F.countDistinct("repository").alias("repositories")))
+                                    F.countDistinct("repository").alias("repositories"),
+                                    F.countDistinct("body").alias("texts")))
     spans = (each.select("key", "hit").distinct()
              .withColumn("value", F.col("hit.value")).join(shared, "value")
              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct(
-                 "hit.start", "hit.rank", "hit.end", "hit.kind", "owners", "repositories",
-                 (F.col("owners") < example_owners).alias("live")))).alias("spans")))
+                 "hit.start", "hit.rank", "hit.end", "hit.kind", "owners", "repositories", "texts",
+                 (F.least("owners", "texts") < example_owners).alias("live")))).alias("spans")))
     return (found.select("doc_id", "key").join(spans, "key", "left")
             .withColumn("spans", F.coalesce("spans", F.from_json(F.lit("[]"), spans.schema["spans"]
                                                                  .dataType))))
