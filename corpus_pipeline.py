@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import contained_items
-from cartwheel.llm.language import UNDETERMINED, LanguageModel, identify_language
+from cartwheel.llm.language import LanguageModel, identify_language
 from cartwheel.llm.overlap import overlap_components
 from cartwheel.llm.pieces import encode_documents
 from cartwheel.llm.queries import read_piece_model
@@ -19,9 +19,17 @@ from cartwheel.llm.tables import Scratch
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told, as their text is NULL or has no letter."""
-    found = identify_language(docs, LanguageModel.fit(docs))
-    return found.filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    """Drops documents whose text is NULL or has no letter, and names the language of the others.
+
+    A NULL ``lang`` becomes the likeliest of the languages that other documents are labelled
+    with; it stays NULL if none is.
+    """
+    model = LanguageModel.fit(docs)
+    written = docs.filter(F.col("text").rlike(r"\p{L}"))
+    if not model.languages:
+        return written
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return identify_language(written, model).select(*[lang if c == "lang" else c for c in docs.columns])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
