@@ -7,16 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.llm.alignment import align_tokens, count_links, group_text, link_scores
 from cartwheel.llm.backoff import score_documents
+from cartwheel.llm.copies import exact_copies
 from cartwheel.llm.decontamination import contained_items
+from cartwheel.llm.infilling import fill_in_middle, restore_text
 from cartwheel.llm.language import LanguageModel, identify_language
 from cartwheel.llm.overlap import overlap_components
 from cartwheel.llm.pieces import encode_documents
 from cartwheel.llm.secrets import PATTERNS, scan_secrets
 from cartwheel.llm.sharding import assign_shards
+from cartwheel.llm.tables import Scratch
 from cartwheel.llm.toxicity import ToxicityModel, score_toxicity
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 BASE_KINDS = [kind for kind, *_ in PATTERNS[:3]]
 
 
@@ -29,9 +34,9 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def read_piece_model(folder: str | None = None) -> bytes:
+def read_piece_model(folder: str | None = None, name: str = PIECE_MODEL) -> bytes:
     """The SentencePiece model in a folder, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -98,3 +103,28 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"), "sentences")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, as digests of the output and of the text
+    that it restores."""
+    return fill_in_middle(_documents(spark, data_dir)).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restore_text(), 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of SentencePiece fit together in every document."""
+    aligned = Scratch(spark, "alignment").keep(align_tokens(
+        _documents(spark, data_dir), read_piece_model(name=BYTE_VOCABULARY), read_piece_model()))
+    digest = F.when(F.size("left") == 0, "").otherwise(F.sha2("groups", 256))
+    groups = F.size("left_sizes").cast("long")
+    return (aligned.withColumn("score", link_scores(count_links(aligned))).withColumn("groups", group_text())
+            .select("doc_id", F.size("left").cast("long").alias("n_a"), F.size("right").cast("long").alias("n_b"),
+                    groups.alias("n_groups"), groups.alias("n_links"), "score.n_best", "score.count_sum",
+                    digest.alias("groups_sha256")))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are exact copies apart from white space, and which copy stays."""
+    return exact_copies(_documents(spark, data_dir))
