@@ -13,25 +13,25 @@ token of one vocabulary usually ends where a token of the other does.
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from cartwheel.llm.pieces import KNOWN_WORDS, PieceCodec
+CHARS = 1 << 18  # texts encoded and aligned at once have about as many characters; a longer one is alone
 
-TEXTS = 256  # texts encoded and aligned at once
-
-# A space between two of these characters starts a new word for every byte-level split rule.
-# Unicode's other white space is left out, and so are the blocks that hold it.
-_SOLID = r"!-~\u00a1-\u167f\u3001-\ud7ff"
-_WORD_START = re.compile(rf"(?<=[{_SOLID}]) (?=[{_SOLID}])")
+# How byte-level vocabularies of this kind split a text into words.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# tiktoken fails on runs of white space that are much longer than this.
+LONG_GAP = 100_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -49,22 +49,33 @@ class ByteCodec:
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         letters = _byte_letters()
-        self.raw = [b""] * self.tokenizer.get_vocab_size()
-        for entry, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
-            self.raw[number] = bytes(map(letters.__getitem__, entry))
-        self.known: dict[str, bytes] = {}  # ids of words as packed 32-bit numbers
+        ranks = {bytes(map(letters.__getitem__, entry)): number for entry, number in
+                 self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.fast = Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.raw = sorted(ranks, key=ranks.__getitem__)
+        self.lengths = np.array([len(x) for x in self.raw])
+        self.gap = re.compile(rf"\s{{{LONG_GAP}}}")
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        return [np.array(self.tokenizer.encode(f" {x}", add_special_tokens=False).ids, np.int32)
+                if len(x) > LONG_GAP and self.gap.search(x)
+                else self.fast.encode_to_numpy(f" {x}", disallowed_special=()).astype(np.int32) for x in texts]
+
+
+class PieceCodec:
+    """A SentencePiece model, which puts a space before texts by itself."""
+
+    def __init__(self, model: bytes):
+        self.model = SentencePieceProcessor(model_proto=model)
+        self.raw = [b"" if self.model.is_control(i) else bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i)
+                    else piece.replace("▁", " ").encode()
+                    for i, piece in enumerate(map(self.model.id_to_piece, range(len(self.model))))]
+        self.lengths = np.array([len(x) for x in self.raw])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text.  Words are encoded once and kept in a bounded table."""
-        cut = [_WORD_START.split(text) for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([" " + x for x in new], add_special_tokens=False)
-        for word, tokens in zip(new, found):
-            self.known[word] = array("i", tokens.ids).tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-                for words in cut]
+        """Token ids of each text."""
+        return [np.array(ids, np.int32) for ids in self.model.encode(texts, num_threads=1)]
 
 
 @lru_cache(maxsize=2)
@@ -97,38 +108,58 @@ def token_groups(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     return group[:n], group[n:]
 
 
-def _ends(ids: list[np.ndarray], raw: list[bytes]) -> np.ndarray:
-    lengths = np.fromiter(map(len, raw), np.int64, len(raw))
-    return np.cumsum(lengths[np.concatenate(ids)])
+def _groups(ids: list[np.ndarray], sizes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens in the order of their groups, left ones first, as written by ``_written``, and
+    how many tokens there are up to the end of each group."""
+    ends = [np.cumsum(x) for x in sizes]
+    before = [ends[1] - sizes[1], ends[0]]  # tokens of the other side that stand before a group's
+    order = np.empty(len(ids[0]) + len(ids[1]), np.int64)
+    for close, side, size, end, shift in zip((1, 2), ids, sizes, ends, before):
+        codes = side.astype(np.int64) * 3
+        codes[end - 1] += close
+        order[np.arange(len(side)) + np.repeat(shift, size)] = codes
+    return order, ends[0] + ends[1]
 
 
-def _lists(values: np.ndarray, counts: list[int] | np.ndarray) -> pa.Array:
-    """An Arrow array of lists of ints, from all values and the length of each list."""
-    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
-                                    pa.array(values, pa.int32()))
+@lru_cache(maxsize=1)
+def _written(size: int) -> np.ndarray:
+    """Every id below ``size`` with a comma, a bar or a semicolon after it, at 3 * id + (0, 1, 2)."""
+    return np.array([f"{number}{after}" for number in range(size) for after in ",|;"], object)
 
 
-def _align(texts: list[str | None], left: ByteCodec, right: PieceCodec) -> list[pa.Array]:
-    """``left``, ``right``, ``left_sizes`` and ``right_sizes`` of each text."""
+def _align(texts: list[str | None], codecs: tuple[ByteCodec, PieceCodec]) -> list[pa.Array]:
+    """The columns of ``align_tokens`` behind ``doc_id``."""
     none = np.empty(0, np.int32)
-    ids = [[], []]
-    for text, *pair in zip(texts, left.encode([x or "" for x in texts]),
-                           right.encode([x or "" for x in texts])):
+    encoded = zip(*(codec.encode([x or "" for x in texts]) for codec in codecs))
+    ids = []
+    for text, pair in zip(texts, encoded):
         whole = b" " + (text or "").encode()
         same = bool(text) and all(b"".join(map(codec.raw.__getitem__, x.tolist())) == whole
-                                  for codec, x in zip((left, right), pair))
-        for side, found in zip(ids, pair):
-            side.append(found if same else none)
-    counts = [np.fromiter(map(len, side), np.int64, len(side)) for side in ids]
-    ends = [_ends(side, codec.raw) for side, codec in zip(ids, (left, right))]
-    if not len(ends[0]):
-        return [_lists(none, counts[0])] * 4
-    groups = token_groups(*ends)
-    # texts end groups, so a text has the groups after those of the texts before it
-    closed = np.concatenate([[0], groups[0] + 1])[np.cumsum(counts[0])]
-    sizes = np.diff(closed, prepend=0)
-    return [*(_lists(np.concatenate(side), n) for side, n in zip(ids, counts)),
-            *(_lists(np.bincount(side), sizes) for side in groups)]
+                                  for codec, x in zip(codecs, pair))
+        ids.append(pair if same else (none, none))
+    counts = [np.fromiter(map(len, side), np.int64, len(texts)) for side in zip(*ids)]
+    ids = [np.concatenate(side) for side in zip(*ids)]
+    sizes, words, stops, links = [none, none], [], np.zeros(1, np.int64), none.astype(np.int64)
+    if len(ids[0]):
+        ends = [np.cumsum(codec.lengths[side]) for codec, side in zip(codecs, ids)]
+        sizes = [np.bincount(side) for side in token_groups(*ends)]
+        last = [side[np.cumsum(size) - 1].astype(np.int64) for side, size in zip(ids, sizes)]
+        links = last[0] << 32 | last[1]
+        order, stops = _groups(ids, sizes)
+        words = _written(max(len(codec.raw) for codec in codecs))[order].tolist()
+    tokens = np.cumsum(counts[0] + counts[1])
+    text = ["".join(words[i:j])[:-1] for i, j in zip([0, *tokens.tolist()], tokens.tolist())]
+    # texts end groups, so as many groups are closed as end within the tokens up to there
+    closed = np.concatenate([[0], np.searchsorted(stops, tokens, side="right")])
+    packed = pa.Array.from_buffers(pa.binary(), len(texts), [
+        None, pa.py_buffer((closed * 8).astype(np.int32)), pa.py_buffer(links)])
+    return [*map(pa.array, counts), pa.array(np.diff(closed)), pa.array(text, pa.string()), packed]
+
+
+def _runs(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Start and number of texts in each run of about CHARS, given their lengths."""
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // CHARS, prepend=-1)).tolist()
+    return zip(cuts, np.diff([*cuts, len(lengths)]).tolist())
 
 
 def align_tokens(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFrame:
@@ -136,31 +167,35 @@ def align_tokens(docs: DataFrame, vocabulary: bytes, model: bytes) -> DataFrame:
 
     ``vocabulary`` is a byte-level BPE tokenizer file (JSON), ``model`` a SentencePiece model.
     Both see the text with a space before it and no special tokens.  Returns one row per row of
-    ``docs``: ``doc_id``, the token ids ``left`` and ``right``, and for each group in order how
-    many tokens it has on either side, ``left_sizes`` and ``right_sizes``.  All four are empty
-    for a text that is NULL or empty, or that a tokenizer does not give back byte for byte.
-    Other columns of ``docs`` are ignored.
+    ``docs``: ``doc_id``, the numbers of tokens ``n_left`` and ``n_right``, ``n_groups``,
+    ``groups`` and ``links``.  Groups are written as ``1,2|3;4|5,6``: ids of the left side, then
+    of the right side.  ``links`` holds, for each group, its last token on either side as two
+    packed 32-bit numbers, for ``count_links`` and ``score_links``.
+
+    A text that is NULL or empty, or that a tokenizer does not give back byte for byte, has no
+    tokens.  Other columns of ``docs`` are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
+    names = ["doc_id", "n_left", "n_right", "n_groups", "groups", "links"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codecs = _codecs(*shared.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(start, TEXTS)
+            lengths = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
+            for place in _runs(lengths):
+                part = batch.slice(*place)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), *_align(part.column("text").to_pylist(), *codecs)],
-                    ["doc_id", "left", "right", "left_sizes", "right_sizes"])
+                    [part.column("doc_id"), *_align(part.column("text").to_pylist(), codecs)], names)
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, left array<int>, right array<int>, "
-             "left_sizes array<int>, right_sizes array<int>")
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_left long, n_right long, n_groups long, "
+             "groups string, links binary")
 
 
-def _links(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> np.ndarray:
-    """The last tokens of each group, which end together, as one 64-bit number for each pair."""
-    last = [ids.flatten().to_numpy()[np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64) - 1]
-            for ids, sizes in ((left, left_sizes), (right, right_sizes))]
-    return last[0].astype(np.int64) << 32 | last[1]
+def _unpacked(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a column of links, and where the pairs of each row begin and end."""
+    _, offsets, data = links.buffers()
+    places = np.frombuffer(offsets, np.int32)[links.offset:links.offset + len(links) + 1] // 8
+    return np.frombuffer(data or b"", np.int64)[places[0]:places[-1]], places - places[0]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -172,59 +207,38 @@ def count_links(aligned: DataFrame) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs, links = np.unique(_links(*batch.columns), return_counts=True)
+            pairs, links = np.unique(_unpacked(batch.column("links"))[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(links)], ["pair", "links"])
-    pairs = (aligned.select("left", "right", "left_sizes", "right_sizes")
-             .mapInArrow(run, "pair long, links long").groupBy("pair").agg(F.sum("links").alias("links")))
+    pairs = (aligned.select("links").mapInArrow(run, "pair long, links long")
+             .groupBy("pair").agg(F.sum("links").alias("links")))
     return pairs.select(F.shiftright("pair", 32).cast("int").alias("left"),
                         F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("right"), "links")
 
 
-def link_scores(counts: DataFrame) -> Column:
-    """How usual the links of an aligned text are, by the table that ``count_links`` returns.
+def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
+    """Say how usual the links of each text are, by the table that ``count_links`` returns.
 
-    A struct of ``n_best``, the links whose pair no other pair with the same right token
-    exceeds, and ``count_sum``, the sum of the pairs' counts over all links.
+    Replaces the column ``links`` of ``aligned`` by ``n_best``, the links whose pair no other
+    pair with the same right token exceeds, and ``count_sum``, the sum of the pairs' counts over
+    all links.
     """
     table = counts.select((F.shiftleft(F.col("left").cast("long"), 32) + F.col("right")).alias("pair"),
                           "right", "links").orderBy("pair").toArrow()
-    pair, right, links = (table.column(c).to_numpy() for c in ("pair", "right", "links"))
+    pair, right, number = (table.column(c).to_numpy() for c in ("pair", "right", "links"))
     most = np.zeros(right.max(initial=-1) + 1, np.int64)
-    np.maximum.at(most, right, links)
-    shared = counts.sparkSession.sparkContext.broadcast((pair, links, links == most[right]))
-
-    @F.arrow_udf("struct<n_best: long, count_sum: long>")
-    def score(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        pair, links, best = shared.value
-        place = np.searchsorted(pair, _links(left, right, left_sizes, right_sizes))
-        ends = np.cumsum([0, *left_sizes.value_lengths().to_pylist()])
-        sums = [np.diff(np.concatenate([[0], np.cumsum(x[place])])[ends]) for x in (best, links)]
-        return pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in sums], ["n_best", "count_sum"])
-    return score("left", "right", "left_sizes", "right_sizes")
-
+    np.maximum.at(most, right, number)
+    shared = aligned.sparkSession.sparkContext.broadcast((pair, number, number == most[right]))
+    others = [field for field in aligned.schema.fields if field.name != "links"]
+    names = [field.name for field in others]
+    schema = StructType([*others]).add("n_best", "long").add("count_sum", "long")
 
-@lru_cache(maxsize=2)
-def _numbers(size: int, after: str) -> list[str]:
-    return [f"{number}{after}" for number in range(size)]
-
-
-def group_text() -> Column:
-    """The groups of an aligned text as ``1,2|3;4|5,6``: ids on the left, then on the right."""
-    @F.arrow_udf("string")
-    def write(left: pa.Array, right: pa.Array, left_sizes: pa.Array, right_sizes: pa.Array) -> pa.Array:
-        sides = []
-        for ids, sizes, close in ((left, left_sizes, "|"), (right, right_sizes, ";")):
-            ids, sizes = ids.flatten().to_numpy(), sizes.flatten().to_numpy()
-            size = int(ids.max(initial=0)) + 1
-            size += -size % 4096  # few different tables
-            inside, last = _numbers(size, ","), _numbers(size, close)
-            words = list(map(inside.__getitem__, ids.tolist()))
-            for at in (np.cumsum(sizes) - 1).tolist():
-                words[at] = last[ids[at]]
-            sides.append((words, np.cumsum(np.concatenate([[0], sizes])).tolist()))
-        (a, ends_a), (b, ends_b) = sides
-        groups = ["".join(a[i:j]) + "".join(b[k:m])
-                  for i, j, k, m in zip(ends_a, ends_a[1:], ends_b, ends_b[1:])]
-        ends = np.cumsum([0, *left_sizes.value_lengths().to_pylist()]).tolist()
-        return pa.array(["".join(groups[i:j])[:-1] for i, j in zip(ends, ends[1:])], pa.string())
-    return write("left", "right", "left_sizes", "right_sizes")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pair, number, best = shared.value
+        for batch in batches:
+            found, ends = _unpacked(batch.column("links"))
+            place = np.searchsorted(pair, found)
+            sums = [np.diff(np.concatenate([[0], np.cumsum(x[place], dtype=np.int64)])[ends])
+                    for x in (best, number)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *map(pa.array, sums)],
+                                             [*names, "n_best", "count_sum"])
+    return aligned.select(*names, "links").mapInArrow(run, schema)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.alignment import align_tokens, count_links, group_text, link_scores
+from cartwheel.llm.alignment import align_tokens, count_links, score_links
 from cartwheel.llm.backoff import score_documents
 from cartwheel.llm.copies import exact_copies
 from cartwheel.llm.decontamination import contained_items
@@ -116,13 +116,12 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level vocabulary and of SentencePiece fit together in every document."""
     aligned = Scratch(spark, "alignment").keep(align_tokens(
-        _documents(spark, data_dir), read_piece_model(name=BYTE_VOCABULARY), read_piece_model()))
-    digest = F.when(F.size("left") == 0, "").otherwise(F.sha2("groups", 256))
-    groups = F.size("left_sizes").cast("long")
-    return (aligned.withColumn("score", link_scores(count_links(aligned))).withColumn("groups", group_text())
-            .select("doc_id", F.size("left").cast("long").alias("n_a"), F.size("right").cast("long").alias("n_b"),
-                    groups.alias("n_groups"), groups.alias("n_links"), "score.n_best", "score.count_sum",
-                    digest.alias("groups_sha256")))
+        _documents(spark, data_dir), read_piece_model(name=BYTE_VOCABULARY), read_piece_model()), "zstd")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    digests = aligned.select("doc_id", F.col("n_left").alias("n_a"), F.col("n_right").alias("n_b"), "n_groups",
+                             F.col("n_groups").alias("n_links"), "links", digest.alias("groups_sha256"))
+    return score_links(digests, count_links(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ class Scratch:
         self.folder = run_dir(spark, job)
         self._number = count()
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, compression: str | None = None) -> DataFrame:
         """Write a table and read it back, so later plans start from its files."""
         path = f"{self.folder}/{next(self._number)}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
