@@ -1,10 +1,11 @@
 """Laws and brute-force checks of operators whose results are not fixed by SQL."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import cleaning, factors, features, interactions, similarity
+from cartwheel.operators import cleaning, factors, features, forest, interactions, similarity
 from cartwheel.operators.topk import blocked_top_k
 from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
@@ -163,6 +164,57 @@ def test_lsh_recall_on_shop_tables(spark, folder):
     assert recall >= 0.5
 
 
+def blended_vectors(spark, size):
+    """A larger catalogue: products between random pairs of the real ones."""
+    rows = [r.vector for r in similarity.item_vectors(spark.read.parquet(
+        f"{data_dir('sf0.1')}/product_factors.parquet")).filter("NOT is_zero").orderBy("product_id").collect()]
+    rng, real = np.random.default_rng(7), np.array(rows)
+    share = rng.random((size, 1))
+    mixed = share * real[rng.integers(0, len(real), size)] + (1 - share) * real[rng.integers(0, len(real), size)]
+    return mixed / np.linalg.norm(mixed, axis=1, keepdims=True)
+
+
+def catalogue(spark, matrix):
+    table = pa.table({"product_id": np.arange(len(matrix)), "vector": list(matrix),
+                      "is_zero": np.zeros(len(matrix), bool)})
+    return spark.createDataFrame(table).repartition(8)
+
+
+def mean_recall(found, matrix, anchors, k):
+    recalls = []
+    for anchor in anchors:
+        distances = np.sqrt(((matrix - matrix[anchor]) ** 2).sum(axis=1))
+        near = set(np.argsort(distances, kind="stable")[:k].tolist())
+        mine = found[found.anchor_id == anchor]
+        assert np.allclose(mine.distance, distances[mine.product_id], atol=1e-9)
+        assert anchor in set(mine.product_id) and len(mine) == k
+        recalls.append(len(near & set(mine.product_id)) / k)
+    return np.mean(recalls)
+
+
+@pytest.mark.parametrize("size, cell_size", [(40_000, 100_000), (40_000, 3_000), (400_000, 100_000)])
+def test_approximate_search_keeps_its_recall_in_larger_catalogues(spark, size, cell_size):
+    matrix = blended_vectors(spark, size)
+    anchors = list(range(0, size, size // 60))
+    wanted = spark.createDataFrame([(a,) for a in anchors], "product_id long")
+    found = similarity.similar_items_approx(catalogue(spark, matrix), wanted, cell_size=cell_size).toPandas()
+    assert mean_recall(found, matrix, anchors, 50) >= 0.6
+
+
+def test_buckets_stay_small_where_products_share_a_vector(spark):
+    matrix = blended_vectors(spark, 9_000)
+    matrix[::3] = matrix[0]
+    leaves = forest.forest_leaves(catalogue(spark, matrix), 3, 100, 1,
+                                  cell_size=1_000)
+    per_table = leaves.groupBy("table").agg(F.countDistinct("product_id").alias("n")).collect()
+    assert [r.n for r in per_table] == [9_000] * 3
+    assert leaves.groupBy("table", "bucket").count().agg(F.max("count")).first()[0] <= 100
+    cells = forest.find_cells(np.arange(9_000), matrix, forest.fit_top(matrix[:600], 3, np.random.default_rng(1)))
+    assert np.bincount(cells)[8:].max() <= 2_000
+    again = forest.forest_leaves(catalogue(spark, matrix).repartition(3), 3, 100, 1, cell_size=1_000)
+    assert again.exceptAll(leaves).count() == 0
+
+
 def test_item_vectors_are_unit(spark):
     vec = similarity.item_vectors(spark.read.parquet(f"{data_dir('sf0.01')}/product_factors.parquet"))
     norms = vec.filter(~F.col("is_zero")).select(
