@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import (code_level, first_row, main_category, missing_text,
                                          ordered, present_text, top_k, unit_hash)
-from cartwheel.sources.events import EVENT_COLUMNS
+from cartwheel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
 
 DUPLICATE_KEYS = ["event_time", "event_type", "product_id", "user_id"]
+# Attributes that other events with the same id can supply, and that id.
+ATTRIBUTE_KEYS = {"category_code": "category_id", "brand": "product_id"}
 
 
 def normalize_events(df: DataFrame) -> DataFrame:
@@ -91,6 +93,37 @@ def dedupe_events(events: DataFrame) -> DataFrame:
                            for c in EVENT_COLUMNS])
 
 
+def usual_attributes(events: DataFrame) -> DataFrame:
+    """The most frequent category code of each category id and brand of each product.
+
+    Returns ``attribute`` (``category_code`` or ``brand``), ``id`` and ``value``.  Missing values
+    do not count, repeated rows do, and ties go to the smallest value by bytes.  Both attributes
+    are counted in one pass over the log.
+    """
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("attribute"), F.col(key).alias("id"), F.col(name).alias("value"))
+        for name, key in ATTRIBUTE_KEYS.items()])).alias("pair")
+    counts = (events.select(pairs).select("pair.*").filter(F.col("id").isNotNull() & present_text("value"))
+              .groupBy("attribute", "id", "value").agg(F.count(F.lit(1)).alias("n")))
+    best = F.min(F.struct(-F.col("n"), "value")).alias("best")
+    return counts.groupBy("attribute", "id").agg(best).select("attribute", "id", "best.value")
+
+
+def fill_missing_attributes(events: DataFrame, usual: DataFrame) -> DataFrame:
+    """Fill missing category codes and brands with those that ``usual_attributes`` returns.
+
+    A value that is present stays as it is.  One whose id is NULL or has no usual value becomes
+    NULL.  Rows and all other columns are unchanged.
+    """
+    filled = events
+    for name, key in ATTRIBUTE_KEYS.items():
+        known = usual.filter(F.col("attribute") == name).select(
+            F.col("id").alias(key), F.col("value").alias(f"_usual_{name}"))
+        filled = filled.join(known, key, "left").withColumn(
+            name, F.when(present_text(name), F.col(name)).otherwise(F.col(f"_usual_{name}")))
+    return filled.select(*events.columns)
+
+
 def cap_session_carts(events: DataFrame) -> DataFrame:
     """At most one cart event per (product, user, session); other types pass unchanged.
 
@@ -99,11 +132,29 @@ def cap_session_carts(events: DataFrame) -> DataFrame:
     """
     typed = events.filter(F.col("event_type").isNotNull())
     others = typed.filter(F.col("event_type") != "cart")
-    carts = typed.filter(F.col("event_type") == "cart")
-    keys = ["product_id", "user_id", "user_session"]
-    kept = carts.groupBy(*keys).agg(first_row(EVENT_COLUMNS).alias("_r"))
-    kept = kept.select(*[F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS])
-    return others.select(*EVENT_COLUMNS).unionByName(kept)
+    return others.select(*EVENT_COLUMNS).unionByName(first_carts(typed.filter(F.col("event_type") == "cart")))
+
+
+def first_carts(carts: DataFrame) -> DataFrame:
+    """The earliest cart event of each product, user and session, as ``cap_session_carts`` keeps it."""
+    kept = carts.groupBy("product_id", "user_id", "user_session").agg(first_row(EVENT_COLUMNS).alias("_r"))
+    return kept.select(*[F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS])
+
+
+def write_capped_events(events: DataFrame, path: str) -> DataFrame:
+    """The result of ``cap_session_carts``, written in one pass over the log and read back.
+
+    The pass writes carts and other events into folders of their own.  Only the carts, a small
+    part of the log, are then read again and capped.  ``path`` must not exist yet.
+    """
+    spark = events.sparkSession
+    typed = events.filter(F.col("event_type").isNotNull()).select(*EVENT_COLUMNS)
+    (typed.withColumn("is_cart", F.col("event_type") == "cart").write.mode("errorifexists")
+     .partitionBy("is_cart").parquet(f"{path}/split"))
+    split = spark.read.schema(typed.schema.add("is_cart", "boolean")).parquet(f"{path}/split")
+    first_carts(split.filter("is_cart")).write.mode("errorifexists").parquet(f"{path}/carts")
+    carts = spark.read.schema(EVENT_SCHEMA).parquet(f"{path}/carts")
+    return split.filter("NOT is_cart").select(*EVENT_COLUMNS).unionByName(carts)
 
 
 def number_within(df: DataFrame, group: str, order: list, out: str = "seq",

@@ -141,26 +141,46 @@ def global_rates(capped: DataFrame) -> DataFrame:
                           "purchase_per_cart": ratio_or_null("purchases", "carts")})
 
 
-def category_price_quartiles(products: DataFrame) -> DataFrame:
+QUARTILES = {0.25: "q25", 0.5: "median", 0.75: "q75"}
+
+
+def _near_quartiles(priced: DataFrame, accuracy: int) -> DataFrame:
+    """How many products have each price near a quartile of their category.
+
+    One row per category, quartile (``share``) and price, with ``products`` and the category's
+    ``n``.  All prices below the neighbourhood are one row with a NULL price; those above are
+    left out.
+    """
+    margin = 4 / accuracy  # the sketch errs by a quarter of it at most
+    bounds = [edge for share in QUARTILES for edge in (share - margin, share + margin)]
+    sketch = priced.groupBy("category_id").agg(
+        F.percentile_approx("price", bounds, accuracy).alias("_at"), F.count(F.lit(1)).alias("n"))
+    near = F.explode(F.array(*[
+        F.struct(F.lit(share).alias("share"), F.get("_at", F.lit(2 * i)).alias("low"),
+                 F.get("_at", F.lit(2 * i + 1)).alias("high")) for i, share in enumerate(QUARTILES)])).alias("near")
+    return (priced.select("category_id", "price").join(sketch, "category_id")
+            .select("category_id", "n", "price", near).filter(F.col("price") <= F.col("near.high"))
+            .groupBy("category_id", "n", F.col("near.share").alias("share"),
+                     F.when(F.col("price") >= F.col("near.low"), F.col("price")).alias("price"))
+            .agg(F.count(F.lit(1)).alias("products")))
+
+
+def category_price_quartiles(products: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Exact quartiles of product mean prices per category: the value at position ceil(p*n).
 
-    Computed from a value histogram: products are first counted per (category, price), which
-    combines equal prices on the map side, and the quartile is the smallest price whose
-    running count reaches ceil(p*n).  The window therefore sorts distinct prices, not
-    products, so a category holding a large share of the catalogue stays cheap.
-    ``iqr = max(q75 - q25, 1)``; categories without a priced product are left out.
+    A quantile sketch brackets each quartile.  Prices below the bracket are only counted, on the
+    map side, and those inside are ranked, so no task sorts more than about ``8 / accuracy`` of
+    a category, however many products it holds.  ``products`` is read twice; pass a written
+    table.  ``iqr = max(q75 - q25, 1)``; categories without a priced product are left out.
     """
     priced = products.filter(F.col("category_id").isNotNull() & F.col("price").isNotNull())
-    hist = priced.groupBy("category_id", "price").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy("category_id").orderBy("price").rowsBetween(
+    upto = Window.partitionBy("category_id", "share").orderBy(F.col("price").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select("category_id", "price", F.sum("_c").over(upto).alias("_cum"),
-                      F.sum("_c").over(Window.partitionBy("category_id")).alias("_n"))
-
-    def at(p):
-        return F.min(F.when(F.col("_cum") >= F.ceil(F.col("_n") * p), F.col("price")))
-    q = cum.groupBy("category_id").agg(at(0.25).alias("q25"), at(0.5).alias("median"),
-                                       at(0.75).alias("q75"), F.max("_n").alias("n_products"))
+    ranked = _near_quartiles(priced, accuracy).withColumn("_rank", F.sum("products").over(upto))
+    reached = F.col("_rank") >= F.ceil(F.col("n") * F.col("share"))
+    q = ranked.groupBy("category_id").agg(
+        *[F.min(F.when(reached & (F.col("share") == share), F.col("price"))).alias(name)
+          for share, name in QUARTILES.items()], F.max("n").alias("n_products"))
     return _with_iqr(q)
 
 

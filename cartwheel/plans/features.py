@@ -14,6 +14,13 @@ def _capped(spark, data_dir):
     return cleaning.cap_session_carts(events(spark, data_dir))
 
 
+def _written_products(spark, data_dir, capped):
+    """Product features, written so that the log is not aggregated again for each use."""
+    out = run_dir(spark, "product_features", table_path(data_dir, "shop_events"))
+    write_new(features.product_features(capped), out)
+    return spark.read.parquet(out)
+
+
 def product_features(spark, data_dir):
     """Per product: category, funnel, mean price, first and last time, raw rates."""
     return features.product_features(_capped(spark, data_dir))
@@ -31,7 +38,7 @@ def global_rates(spark, data_dir):
 
 def category_price_quartiles(spark, data_dir):
     """Exact quartiles and IQR of product mean prices per category."""
-    return features.category_price_quartiles(features.product_features(_capped(spark, data_dir)))
+    return features.category_price_quartiles(_written_products(spark, data_dir, _capped(spark, data_dir)))
 
 
 def category_price_quartiles_approx(spark, data_dir):
@@ -40,26 +47,26 @@ def category_price_quartiles_approx(spark, data_dir):
         features.product_features(_capped(spark, data_dir)), accuracy=1000)
 
 
-def _prices(capped):
-    products = features.product_features(capped)
+def _prices(spark, data_dir, capped):
+    products = _written_products(spark, data_dir, capped)
     return features.relative_price(products, features.category_price_quartiles(products))
 
 
 def relative_price(spark, data_dir):
     """Each product's price within its category, in clipped interquartile units."""
-    return _prices(_capped(spark, data_dir))
+    return _prices(spark, data_dir, _capped(spark, data_dir))
 
 
 def enriched_events(spark, data_dir):
     """The capped log with each product's relative price attached."""
     capped = _capped(spark, data_dir)
-    return features.enriched_events(capped, _prices(capped))
+    return features.enriched_events(capped, _prices(spark, data_dir, capped))
 
 
 def user_features(spark, data_dir):
     """Per user: funnel, distinct products, mean prices, activity span and rates."""
     capped = _capped(spark, data_dir)
-    return features.user_features(features.enriched_events(capped, _prices(capped)))
+    return features.user_features(features.enriched_events(capped, _prices(spark, data_dir, capped)))
 
 
 def smooth_category_rates(spark, data_dir):
@@ -92,13 +99,12 @@ def user_top_category_views(spark, data_dir):
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job: cap carts once, write products, categories, users and enriched events.
 
-    The capped log is written first and read back, so the four tables share one pass over
-    the raw log and lineage is cut before the joins.  Returns the row count of each table.
+    The capped log is written first, in one pass over the raw log, and read back for the four
+    tables.  Returns the row count of each table.
     """
     source = table_path(data_dir, "shop_events")
     out = run_dir(spark, "feature_tables", source)
-    write_new(cleaning.cap_session_carts(events(spark, data_dir)), f"{out}/capped_events")
-    capped = spark.read.parquet(f"{out}/capped_events")
+    capped = cleaning.write_capped_events(events(spark, data_dir), f"{out}/capped_events")
     tables = features.feature_tables(capped, cap_carts=False)  # capped already
     counts = []
     for name in ("products", "categories", "users", "enriched_events"):

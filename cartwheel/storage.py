@@ -61,9 +61,26 @@ def run_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{job_dir(spark, job, *inputs)}/run-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system (HDFS, object store or local), as Hadoop objects."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the cluster file system (HDFS, object store or local)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path exists on the cluster file system."""
+    hpath, fs = _located(spark, path)
     return fs.exists(hpath)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder of the cluster file system; none if it does not exist."""
+    hpath, fs = _located(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which readers see at once or not at all."""
+    hpath, fs = _located(spark, path)
+    if not fs.createNewFile(hpath):
+        raise FileExistsError(path)
