@@ -6,6 +6,8 @@ Features enter MLlib as vectors only inside these functions; the public tables u
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import PCA
@@ -13,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.parallel import side_by_side
 from cartwheel.operators.features import PROFILE_FEATURES
 
 ALGORITHMS = ("kmeans", "gaussian_mixture", "bisecting_kmeans")
@@ -102,25 +105,25 @@ def silhouette_table(assigned: DataFrame) -> DataFrame:
 
 
 def cluster_sweep(features: DataFrame, algorithms=ALGORITHMS, ks=range(2, 10),
-                  max_iter: int = 10, seed: int = 42) -> DataFrame:
-    """Silhouette of every (algorithm, k) fit.
+                  max_iter: int = 10, seed: int = 42, at_once: int = 4) -> DataFrame:
+    """Silhouette of every (algorithm, k) fit, ``at_once`` fits at a time.
 
     All fits read one persisted copy of the features; one that the caller made stays.
     """
     own = not features.is_cached
     cached = features.persist() if own else features
-    rows = []
+    spark = features.sparkSession
+
+    def score(algorithm: str, k: int) -> tuple[str, int, float]:
+        found = silhouette(assign_segments(fit(cached, algorithm, k, seed, max_iter), cached))
+        # a fit that collapsed into one cluster separates nothing: score 0
+        return algorithm, int(k), 0.0 if found is None else found
     try:
-        for algorithm in algorithms:
-            for k in ks:
-                model = fit(cached, algorithm, k, seed, max_iter)
-                score = silhouette(assign_segments(model, cached))
-                # a fit that collapsed into one cluster separates nothing: score 0
-                rows.append((algorithm, int(k), 0.0 if score is None else score))
+        cached.count()  # fills the cache before the fits start together
+        rows = side_by_side(spark, [partial(score, a, k) for a in algorithms for k in ks], at_once)
     finally:
         if own:
             cached.unpersist()
-    spark = features.sparkSession
     return spark.createDataFrame(rows, "algorithm string, k int, silhouette double")
 
 

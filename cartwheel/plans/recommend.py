@@ -9,6 +9,7 @@ from cartwheel.operators import cleaning, factors, features, interactions, recom
 from cartwheel.plans.features import (CAPPED_EVENTS_CTE, ENRICHED_EVENTS_CTE,
                                       SMOOTHED_PRODUCTS_CHAIN, USER_FEATURES_CTE, with_ctes)
 from cartwheel.plans.tables import events, table, table_path
+from cartwheel.sources import landing
 from cartwheel.sources.events import write_new
 from cartwheel.storage import run_dir
 
@@ -81,6 +82,25 @@ def train_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.select(n_train.cast("long").alias("n_train"), "n_scored", "rmse", "mae")
 
 
+def tune_als_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the factor model's rank and regularisation by three-fold cross-validation.
+
+    The best setting is refitted on all pairs and its factor tables are written for serving.
+    """
+    out = run_dir(spark, "tuned_factor_model", table_path(data_dir, "shop_events"))
+    write_new(factors.assign_folds(_matrix(spark, data_dir), 3, seed=42)
+              .select("user_id", "product_id", "interaction", "fold"), f"{out}/pairs")
+    pairs = spark.read.parquet(f"{out}/pairs")
+    fixed = {"alpha": 1.0, "max_iter": 10, "seed": 42}
+    scores = factors.tune_als(pairs, [(5, 0.005), (5, 0.05), (15, 0.005), (15, 0.05)], **fixed)
+    best = scores.filter("best").first()
+    _, uf, pf = factors.fit_als(pairs, rank=best["rank"], reg=best.regularisation, **fixed)
+    write_new(uf, f"{out}/user_factors")
+    write_new(pf, f"{out}/product_factors")
+    write_new(scores, f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def predict_pairs(spark, data_dir):
     """Known user-product pairs scored with the current factor tables."""
     return factors.predict_pairs(_matrix(spark, data_dir), table(spark, data_dir, "user_factors"),
@@ -186,6 +206,25 @@ def hybrid_recommendations(spark, data_dir):
                                             _rerank_user(spark, data_dir, tables), k=10)
 
 
+def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clicks and purchases after the requests, for the hybrid lists and for products bought together.
+
+    The landed months, which follow the requests, tell what users did next.
+    """
+    requests = table(spark, data_dir, "rec_requests")
+    hybrid = hybrid_recommendations(spark, data_dir).select("request_id", "rank", "product_id")
+    together = (requests.select("request_id", "product_id")
+                .join(item_cooccurrence(spark, data_dir).filter("rank <= 10"), "product_id")
+                .select("request_id", F.col("rank").cast("int").alias("rank"), F.col("other_id").alias("product_id")))
+    lists = hybrid.withColumn("recommender", F.lit("hybrid")).unionByName(
+        together.withColumn("recommender", F.lit("cooccurrence")))
+    shown = lists.join(requests.select("request_id", "requested_at", "user_id"), "request_id")
+    out = run_dir(spark, "recommendation_outcomes", table_path(data_dir, "rec_requests"))
+    write_new(shown, f"{out}/shown")  # read twice, and costly to make
+    landed = landing.parsed_events(table(spark, data_dir, "raw_event_lines"))
+    return recommend.evaluate_recommendations(spark.read.parquet(f"{out}/shown"), landed)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Vector
 # sums fold left to right, as the Spark expressions do, so exact ties stay ties.
 
