@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.tables import Scratch
+from cartwheel.llm.tables import Scratch, free_name, row_key
 
 # Kind, pattern, group that holds the credential, its least length.
 PATTERNS = [
@@ -31,11 +31,6 @@ FOUND = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 MASK = "[REDACTED]"
 
 
-def _row_key() -> Column:
-    """Names a row by its id and text; repeated rows share it, as they share all results."""
-    return F.xxhash64("doc_id", "text")
-
-
 def find_credentials(text: str | None) -> list[dict]:
     """Everything in a text that has the form of a credential, by start and kind.
 
@@ -75,7 +70,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
     scratch = Scratch(docs.sparkSession, "secrets")
     found = scratch.keep(
         docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
-                    F.col(repository).cast("string").alias("repository"), _row_key().alias("key"),
+                    F.col(repository).cast("string").alias("repository"), row_key().alias("key"),
                     F.xxhash64("text").alias("body"), "text")
         .mapInArrow(_scan, f"doc_id {dict(docs.dtypes)['doc_id']}, owner string, "
                            f"repository string, key long, body long, found {FOUND}"))
@@ -111,17 +106,19 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
 
     Takes the options of :func:`scan_secrets`.  Other columns and rows are unchanged.
     """
+    key, cut = free_name(docs, "row_key"), free_name(docs, "cuts")
     live = F.filter("spans", lambda s: s["live"])
-    cuts = (scan_secrets(docs, **options).select("key", live.alias("live")).filter("size(live) > 0")
-            .select("key", "live.start", "live.end").distinct())
+    cuts = (scan_secrets(docs, **options).select(F.col("key").alias(key), live.alias("live"))
+            .filter("size(live) > 0")
+            .select(key, F.struct(*[F.col("live")[side].alias(side) for side in ("start", "end")]).alias(cut))
+            .distinct())
     cuts = Scratch(docs.sparkSession, "redaction").keep(cuts)
     cuts = F.broadcast(cuts) if cuts.count() <= 100_000 else cuts
 
     @F.pandas_udf("string")
     def masked(text, start, end):
         return text.combine(start.combine(end, lambda a, b: list(zip(a, b))), _mask)
-    joined = docs.withColumn("key", _row_key()).join(cuts, "key", "left")
-    return joined.select(*[
-        F.when(F.col("start").isNull(), F.col("text"))
-        .otherwise(masked("text", F.coalesce("start", F.array()), F.coalesce("end", F.array())))
-        .alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    joined = docs.withColumn(key, row_key()).join(cuts, key, "left")
+    places = [F.coalesce(F.col(cut)[side], F.array()) for side in ("start", "end")]
+    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(masked("text", *places))
+    return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.storage import run_dir
 
@@ -23,3 +24,18 @@ class Scratch:
         df.write.parquet(path, compression=compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
+
+def free_name(df: DataFrame, name: str) -> str:
+    """The name, with as many underscores behind it as no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def row_key() -> Column:
+    """Names a document by its id and text; repeated rows share it, as they share all results.
+
+    So an id that stands for several texts, or none at all, still leads to the right row.
+    """
+    return F.xxhash64("doc_id", "text")

@@ -15,7 +15,7 @@ from cartwheel.llm.overlap import overlap_components
 from cartwheel.llm.pieces import encode_documents
 from cartwheel.llm.queries import read_piece_model
 from cartwheel.llm.secrets import redact_secrets
-from cartwheel.llm.tables import Scratch
+from cartwheel.llm.tables import Scratch, free_name, row_key
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -28,26 +28,39 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     written = docs.filter(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return written
+    # columns that have the names of the prediction's are put aside
+    names = {c: free_name(docs, c) if c.lower() in ("lang_pred", "score") else c for c in docs.columns}
     lang = F.coalesce("lang", "lang_pred").alias("lang")
-    return identify_language(written, model).select(*[lang if c == "lang" else c for c in docs.columns])
+    return identify_language(written.withColumnsRenamed(names), model).select(
+        *[lang if c == "lang" else F.col(name).alias(c) for c, name in names.items()])
+
+
+def _without(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``docs`` without the rows whose keys are the ``doc_id`` of ``rows``."""
+    return docs.withColumn(key, row_key()).join(rows.select(F.col("doc_id").alias(key)), key, "anti")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts under a key of their own, as ids may be repeated or missing."""
+    return docs.select(row_key().alias("doc_id"), "text")
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates (5-word shingles, similarity 0.8).
 
-    It is the one with the smallest id.  Repeated rows are one document; one without an id
-    stays unless it is repeated.
+    It is the one whose key, a hash of id and text, is the smallest.  Repeated rows are one
+    document.  Documents that share an id but not their text are judged one by one.
     """
-    extra = (overlap_components(docs, width=5, percent=80)
-             .filter("component_id <> doc_id").select("doc_id"))
-    return docs.join(extra, "doc_id", "anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    key = free_name(docs, "row_key")
+    extra = overlap_components(_keyed(docs), width=5, percent=80).filter("component_id <> doc_id")
+    return _without(docs, extra, key).dropDuplicates([key]).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that contain an item of the benchmark."""
+    """Drops documents that contain an item of the benchmark, whether they have an id or not."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "anti").select(*docs.columns)
+    leaks = contained_items(_keyed(docs), items).select("doc_id").distinct()
+    return _without(docs, leaks, free_name(docs, "row_key")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
