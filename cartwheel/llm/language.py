@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.llm.text import returning_memory
+
 BUCKETS = 1 << 16
 LENGTHS = (1, 2, 3)
 UNDETERMINED = "und"
@@ -63,7 +65,7 @@ class LanguageModel:
         number per bucket and language, however many rows there are.
         """
         rows = (examples.select("text", "lang").filter("text IS NOT NULL AND lang IS NOT NULL")
-                .mapInArrow(_count, "lang string, bucket long, count long")
+                .mapInArrow(returning_memory(_count), "lang string, bucket long, count long")
                 .groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toPandas())
         languages = sorted(rows["lang"].unique())
         counts = np.zeros((BUCKETS + 1, len(languages)))
@@ -103,4 +105,4 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()),
                  pa.array([x[1] for x in found], pa.float64())],
                 [*batch.schema.names, "lang_pred", "score"])
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(returning_memory(run), schema)

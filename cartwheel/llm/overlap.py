@@ -26,7 +26,7 @@ from xxhash import xxh3_64_intdigest
 
 from cartwheel.llm.graph import components
 from cartwheel.llm.tables import Scratch
-from cartwheel.llm.text import shingles
+from cartwheel.llm.text import returning_memory, shingles
 
 FRAGMENTS = 4
 BROADCAST_ROWS = 1_000_000
@@ -49,7 +49,7 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())],
                 ["doc_id", "n", "node"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n long, node long")
+    return docs.select("doc_id", "text").mapInArrow(returning_memory(run), "doc_id long, n long, node long")
 
 
 def _grams(docs: DataFrame, width: int, fragments: int) -> DataFrame:
@@ -74,7 +74,7 @@ def _grams(docs: DataFrame, width: int, fragments: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))],
                     ["fragment", "node", "n", "grams"])
     return docs.select("text").mapInArrow(
-        run, "fragment int, node long, n long, grams array<long>")
+        returning_memory(run), "fragment int, node long, n long, grams array<long>")
 
 
 def _slack(n: Column, percent: int) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -39,3 +42,14 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     if not len(hashes):
         return np.empty(0, np.int64)
     return np.unique(chain(hashes, min(width, len(hashes))).view(np.int64))
+
+
+def returning_memory(run: Callable) -> Callable:
+    """A function on batches that gives the memory of all batches back when it ends.
+
+    Python workers stay for later tasks, and would otherwise keep it from the rest of the executor.
+    """
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+    return wrapped

@@ -35,11 +35,6 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
         *[lang if c == "lang" else F.col(name).alias(c) for c, name in names.items()])
 
 
-def _without(docs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``docs`` without the rows whose keys are the ``doc_id`` of ``rows``."""
-    return docs.withColumn(key, row_key()).join(rows.select(F.col("doc_id").alias(key)), key, "anti")
-
-
 def _keyed(docs: DataFrame) -> DataFrame:
     """Texts under a key of their own, as ids may be repeated or missing."""
     return docs.select(row_key().alias("doc_id"), "text")
@@ -51,16 +46,23 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     It is the one whose key, a hash of id and text, is the smallest.  Repeated rows are one
     document.  Documents that share an id but not their text are judged one by one.
     """
-    key = free_name(docs, "row_key")
-    extra = overlap_components(_keyed(docs), width=5, percent=80).filter("component_id <> doc_id")
-    return _without(docs, extra, key).dropDuplicates([key]).select(*docs.columns)
+    scratch, key = Scratch(spark, "near_duplicates"), free_name(docs, "row_key")
+    found = scratch.keep(overlap_components(_keyed(docs), width=5, percent=80).withColumnRenamed("doc_id", key))
+    # written lists have a known size, so the texts are only shuffled if a list is too long to send
+    extra = scratch.keep(found.filter(F.col("component_id") != F.col(key)).select(key))
+    repeated = scratch.keep(found.groupBy(key).count().filter("count > 1").select(key))
+    kept = docs.withColumn(key, row_key()).join(extra, key, "anti")
+    once = kept.join(repeated, key, "semi").dropDuplicates([key])
+    return kept.join(repeated, key, "anti").unionByName(once).select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark, whether they have an id or not."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = contained_items(_keyed(docs), items).select("doc_id").distinct()
-    return _without(docs, leaks, free_name(docs, "row_key")).select(*docs.columns)
+    key = free_name(docs, "row_key")
+    leaks = Scratch(spark, "leaks").keep(
+        contained_items(_keyed(docs), items).select(F.col("doc_id").alias(key)).distinct())
+    return docs.withColumn(key, row_key()).join(leaks, key, "anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
