@@ -15,6 +15,8 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from tokenizers import Tokenizer, models, normalizers
 
+from cartwheel.llm.text import returning_memory
+
 SPACE = "▁"  # the mark that stands for a space inside pieces
 NORMAL, CONTROL, USER_DEFINED, BYTE = 1, 3, 4, 6  # types of pieces
 BATCH = 256  # texts encoded at once
@@ -129,4 +131,4 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                      pa.array([x == y if k else None for x, y, k in zip(texts, back, known)],
                               pa.bool_())], ["doc_id", "n_tokens", "tokens", "exact"])
     return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, tokens array<int>, exact boolean")
+        returning_memory(run), f"doc_id {dict(docs.dtypes)['doc_id']}, n_tokens long, tokens array<int>, exact boolean")

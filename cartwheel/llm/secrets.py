@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.tables import Scratch, free_name, row_key
+from cartwheel.llm.text import returning_memory
 
 # Kind, pattern, group that holds the credential, its least length.
 PATTERNS = [
@@ -72,7 +73,7 @@ def scan_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
         docs.select("doc_id", F.col(owner).cast("string").alias("owner"),
                     F.col(repository).cast("string").alias("repository"), row_key().alias("key"),
                     F.xxhash64("text").alias("body"), "text")
-        .mapInArrow(_scan, f"doc_id {dict(docs.dtypes)['doc_id']}, owner string, "
+        .mapInArrow(returning_memory(_scan), f"doc_id {dict(docs.dtypes)['doc_id']}, owner string, "
                            f"repository string, key long, body long, found {FOUND}"))
     each = found.select("key", "owner", "repository", "body", F.explode("found").alias("hit"))
     shared = (each.select(F.col("hit.value").alias("value"), "owner", "repository", "body").distinct()
@@ -120,5 +121,6 @@ def redact_secrets(docs: DataFrame, **options) -> DataFrame:
         return text.combine(start.combine(end, lambda a, b: list(zip(a, b))), _mask)
     joined = docs.withColumn(key, row_key()).join(cuts, key, "left")
     places = [F.coalesce(F.col(cut)[side], F.array()) for side in ("start", "end")]
-    text = F.when(F.col(cut).isNull(), F.col("text")).otherwise(masked("text", *places))
+    found = F.col(cut).isNotNull()  # other texts are not sent to Python
+    text = F.when(found, masked(F.when(found, F.col("text")), *places)).otherwise(F.col("text"))
     return joined.select(*[text.alias(c) if c == "text" else F.col(c) for c in docs.columns])
