@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_HOUR = 3_600_000_000
 
 
 def col(c) -> Column:
@@ -97,6 +98,11 @@ def day_of(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def hour_number(ts) -> Column:
+    """Hours since 1970 in UTC, independent of the session time zone."""
+    return F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_HOUR))
+
+
 def days_between(later, earlier) -> Column:
     """Fractional days from earlier to later, keeping microseconds."""
     return (F.unix_micros(col(later)) - F.unix_micros(col(earlier))) / F.lit(float(MICROS_PER_DAY))

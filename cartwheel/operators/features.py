@@ -384,15 +384,17 @@ def user_top_category_views(events: DataFrame, k: int = 10) -> DataFrame:
         F.round(F.avg(clean_number("price")), 3).alias("average_price"))
 
 
-def build_user_view_profiles(events: DataFrame, k: int = 10):
+def build_user_view_profiles(events: DataFrame, k: int = 10, top: DataFrame | None = None):
     """The segmentation input and its column legend.
 
     Per user with a coded view: ``average_price`` (3 decimals, 0 when no price),
     ``total_views`` over all coded views, and ``views_rank_1..k`` in the top categories.
     Conditional counts replace a pivot and its join.  Returns ``(profiles, legend)`` where
-    the legend maps each ``views_rank_i`` column to its main category.
+    the legend maps each ``views_rank_i`` column to its main category.  An earlier legend given
+    as ``top`` keeps its categories and their order.
     """
-    top = top_viewed_categories(events, k)
+    if top is None:
+        top = top_viewed_categories(events, k)
     ranked = _coded_views_ranked(events, top)
     profiles = ranked.groupBy("user_id").agg(
         F.coalesce(F.round(F.avg(clean_number("price")), 3), F.lit(0.0)).alias("average_price"),

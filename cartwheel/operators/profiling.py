@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import (clean_number, code_level, count_if, dots, first_row,
                                          main_category, missing_text, ordered, present_text,
-                                         top_k, day_of)
+                                         top_k, day_of, hour_number)
 from cartwheel.operators.cleaning import DUPLICATE_KEYS
 from cartwheel.sources.events import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -359,3 +359,22 @@ def session_duration(events: DataFrame) -> DataFrame:
              .agg(F.min("event_time").alias("first"), F.max("event_time").alias("last")))
     seconds = (F.unix_micros("last") - F.unix_micros("first")) / F.lit(1e6)
     return spans.groupBy(day_of("first").alias("day")).agg(F.avg(seconds).alias("mean_seconds"))
+
+
+def outlier_users(events: DataFrame) -> DataFrame:
+    """How busy each user's busiest day was, to find crawlers and other accounts that never sleep.
+
+    Returns ``user_id``, ``busiest_hours`` (most clock hours with a view on one UTC day),
+    ``busiest_products`` (most distinct products viewed on one day) and ``all_day``, whether a day
+    has views in all 24 hours.  Hours are bits of one number, so an account with a large part of
+    the log shrinks to a row for each day and product before anything is grouped by user.
+    """
+    views = events.filter("event_type = 'view' AND user_id IS NOT NULL AND event_time IS NOT NULL")
+    hour = F.pmod(hour_number("event_time"), F.lit(24)).cast("int")
+    seen = (views.groupBy("user_id", day_of("event_time").alias("day"), "product_id")
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1), hour)).alias("hours")))
+    days = seen.groupBy("user_id", "day").agg(F.bit_count(F.bit_or("hours")).alias("hours"),
+                                              F.count("product_id").alias("products"))
+    return (days.groupBy("user_id")
+            .agg(F.max("hours").cast("int").alias("busiest_hours"), F.max("products").alias("busiest_products"))
+            .withColumn("all_day", F.col("busiest_hours") == 24))

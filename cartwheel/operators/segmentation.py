@@ -15,20 +15,29 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import count_if
 from cartwheel.functions.parallel import side_by_side
 from cartwheel.operators.features import PROFILE_FEATURES
 
 ALGORITHMS = ("kmeans", "gaussian_mixture", "bisecting_kmeans")
 
 
-def scale_features(profiles: DataFrame, cols=PROFILE_FEATURES, key: str = "user_id") -> DataFrame:
+def largest_values(profiles: DataFrame, cols=PROFILE_FEATURES) -> DataFrame:
+    """One row with the largest absolute value of each feature."""
+    return profiles.agg(*[F.max(F.abs(F.col(c).cast("double"))).alias(c) for c in cols])
+
+
+def scale_features(profiles: DataFrame, cols=PROFILE_FEATURES, key: str = "user_id",
+                   largest: DataFrame | None = None) -> DataFrame:
     """Divide each feature by its largest absolute value (0 when that is 0); no centring.
 
     Returns ``key, features array<double>`` in ``cols`` order.  The per-feature maxima are
-    one aggregate, read back as one scalar subquery.
+    one aggregate, read back as one scalar subquery.  Give :func:`largest_values` of other
+    profiles as ``largest`` to measure these by the same scale.
     """
-    maxima = profiles.agg(F.struct(*[F.max(F.abs(F.col(c).cast("double"))).alias(c)
-                                     for c in cols]).alias("m")).scalar()
+    if largest is None:
+        largest = largest_values(profiles, cols)
+    maxima = largest.select(F.struct(*cols).alias("m")).scalar()
     scaled = []
     for c in cols:
         m = maxima[c]
@@ -163,6 +172,20 @@ def auto_segment(features: DataFrame, ks=range(2, 10), rule: str = "best", max_i
     return assigned.select("user_id", "prediction", F.lit(k).alias("chosen_k"))
 
 
+def product_audience(events: DataFrame) -> DataFrame:
+    """How many different users viewed, carted and bought each product.
+
+    Returns ``product_id, viewers, carters, buyers``, 0 where there are none.
+    """
+    kind = F.col("event_type")
+    did = {"viewers": "view", "carters": "cart", "buyers": "purchase"}
+    known = events.filter("product_id IS NOT NULL")
+    pairs = known.groupBy("product_id", "user_id").agg(
+        *[F.coalesce(F.bool_or(kind == name), F.lit(False)).alias(c) for c, name in did.items()])
+    return pairs.groupBy("product_id").agg(
+        *[count_if(F.col("user_id").isNotNull() & F.col(c)).alias(c) for c in did])
+
+
 def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("prediction").agg(F.count(F.lit(1)).alias("users"))
 

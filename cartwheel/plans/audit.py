@@ -143,6 +143,11 @@ def session_duration(spark, data_dir):
     return profiling.session_duration(events(spark, data_dir))
 
 
+def outlier_users(spark, data_dir):
+    """How many hours and products each user's busiest day had, to find accounts that never sleep."""
+    return profiling.outlier_users(events(spark, data_dir))
+
+
 def session_durations(spark, data_dir):
     """Sessions starting each day and their mean and longest duration."""
     return profiling.session_durations(events(spark, data_dir))
@@ -384,3 +389,11 @@ SESSION_DURATION_SQL = """
 WITH s AS (SELECT min(event_time) AS a, max(event_time) AS b FROM shop_events
            WHERE user_session IS NOT NULL AND event_time IS NOT NULL GROUP BY user_session)
 SELECT CAST(a AS DATE) AS day, avg((epoch_us(b) - epoch_us(a)) / 1e6) AS mean_seconds FROM s GROUP BY 1"""
+
+OUTLIER_USERS_SQL = """
+WITH d AS (SELECT user_id, count(DISTINCT hour(event_time)) AS hours, count(DISTINCT product_id) AS products
+           FROM shop_events
+           WHERE event_type = 'view' AND user_id IS NOT NULL AND event_time IS NOT NULL
+           GROUP BY user_id, CAST(event_time AS DATE))
+SELECT user_id, max(hours) AS busiest_hours, max(products) AS busiest_products, max(hours) = 24 AS all_day
+FROM d GROUP BY user_id"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import cleaning, features
+from cartwheel.operators import cleaning, features, history
 from cartwheel.plans.tables import events, table_path
 from cartwheel.sources.events import write_new
 from cartwheel.storage import run_dir
@@ -129,6 +129,11 @@ def user_view_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_user_view_profiles(coded, k=10)[0]
 
 
+def build_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category and price of each product over time, written and read back."""
+    out = run_dir(spark, "product_history", table_path(data_dir, "shop_events"))
+    write_new(history.product_history(events(spark, data_dir)), out)
+    return spark.read.parquet(out)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Each
@@ -297,3 +302,17 @@ SELECT user_id,
        count(*) AS total_views, """ + ", ".join(
     f"count(*) FILTER (WHERE mc = (SELECT main_category FROM top WHERE rank = {i})) AS views_rank_{i}"
     for i in range(1, 11)) + "\nFROM v GROUP BY user_id"
+
+
+BUILD_PRODUCT_HISTORY_SQL = """
+WITH c AS (SELECT product_id, CAST(event_time AS DATE) AS day, category_id, price, count(*) AS n
+           FROM shop_events
+           WHERE product_id IS NOT NULL AND category_id IS NOT NULL AND event_time IS NOT NULL
+             AND price > 0 AND isfinite(price) GROUP BY ALL),
+d AS (SELECT * FROM c
+      QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY n DESC, category_id, price) = 1),
+s AS (SELECT *, lag(category_id) OVER w AS old_category, lag(price) OVER w AS old_price
+      FROM d WINDOW w AS (PARTITION BY product_id ORDER BY day))
+SELECT product_id, day AS valid_from, lead(day) OVER (PARTITION BY product_id ORDER BY day) AS valid_to,
+       category_id, price
+FROM s WHERE category_id IS DISTINCT FROM old_category OR price IS DISTINCT FROM old_price"""

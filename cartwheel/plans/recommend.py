@@ -225,6 +225,17 @@ def evaluate_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.evaluate_recommendations(spark.read.parquet(f"{out}/shown"), landed)
 
 
+def demote_ignored_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hybrid lists with products at the end that were often recommended and never clicked."""
+    requests = table(spark, data_dir, "rec_requests").select("request_id", "requested_at")
+    lists = (hybrid_recommendations(spark, data_dir).select("request_id", "user_id", "rank", "product_id")
+             .join(requests, "request_id"))
+    out = run_dir(spark, "shown_recommendations", table_path(data_dir, "rec_requests"))
+    write_new(lists, out)  # read several times, and costly to make
+    landed = landing.parsed_events(table(spark, data_dir, "raw_event_lines"))
+    return recommend.demote_ignored_products(spark.read.parquet(out), landed)
+
+
 # Reference SQL (DuckDB dialect, tables as views under their names, UTC session).  Vector
 # sums fold left to right, as the Spark expressions do, so exact ties stay ties.
 
