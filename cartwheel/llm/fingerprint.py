@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 WINDOW = 32        # bytes of a feature
+SHORT_TEXT = 256   # texts of fewer bytes have few windows, so that ...
+SHORT_WINDOW = 6   # ... all their windows of so many bytes are features too
 NEIGHBOURS = 32    # windows of which the rarest is marked
 MARKS = 8          # times a window must be marked to be taken
 BINS = 1024        # steps of entropy
@@ -85,13 +87,15 @@ def _features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 def fingerprint(text: str | None, rarity: np.ndarray) -> str:
     """The fingerprint of a text: its Bloom filters in base64.  Empty for an empty text.
 
-    A text shorter than one window is a single feature.
+    A short text is described by small windows as well, as an edit may hit all its large ones.
     """
     raw = (text or "").encode()
     if not raw:
         return ""
     starts = _features(np.frombuffer(raw, np.uint8), rarity).tolist()
-    parts = (raw[s:s + WINDOW] for s in starts) if starts else [raw]
+    parts = [raw[s:s + WINDOW] for s in starts] or [raw]
+    if len(raw) < SHORT_TEXT:
+        parts += [raw[s:s + SHORT_WINDOW] for s in range(len(raw) - SHORT_WINDOW + 1)]
     hashes = np.array(list(dict.fromkeys(map(xxh3_64_intdigest, parts))), np.uint64)
     chain = np.arange(len(hashes)) // FILTER_FEATURES
     bits = np.zeros((chain[-1] + 1, FILTER_BITS), bool)

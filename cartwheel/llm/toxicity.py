@@ -24,6 +24,7 @@ STEMS = (5, 7)          # lengths of the starts of words that count as words
 STEPS = 300
 RATE = 0.1              # largest change of a weight in a step
 PENALTY = 1e-4          # on the sum of absolute weights
+UNSEEN = 2              # new clean sentences add at most so many times what those of the sample add
 
 
 def _sentences(text: str | None) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
@@ -43,12 +44,17 @@ def _sentences(text: str | None) -> tuple[list[tuple[int, int]], np.ndarray, np.
 
 
 class ToxicityModel:
-    """A weight for each known word; the log-odds of a sentence are their sum plus a bias."""
+    """A weight for each known word; the log-odds of a sentence are their sum plus a bias.
 
-    def __init__(self, words: np.ndarray, weights: np.ndarray, bias: float):
+    Even a clean sentence adds a little to the noisy-or.  ``usual`` is what to expect of it, and is
+    taken off again for all sentences but one, so that long texts are not toxic by their length.
+    """
+
+    def __init__(self, words: np.ndarray, weights: np.ndarray, bias: float, usual: float = 0.0):
         self.words = words  # sorted hashes
         self.weights = weights
         self.bias = bias
+        self.usual = usual
 
     @classmethod
     def fit(cls, labels: DataFrame, docs: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -83,7 +89,10 @@ class ToxicityModel:
         known, count = np.unique(np.concatenate(seen or [np.empty(0, np.uint64)]), return_counts=True)
         known = known[count >= LEAST_DOCUMENTS]
         if not len(known) or len(set(toxic)) < 2:
-            return cls(np.zeros(1, np.uint64), np.zeros(1), -8.0 if not toxic.any() else 8.0)
+            # nothing tells documents apart, so all get the share of toxic ones
+            share = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-4, 1 - 1e-4)
+            return cls(np.zeros(1, np.uint64), np.zeros(1), bias := float(np.log(share / (1 - share))),
+                       float(np.logaddexp(0, bias)))
         column, sentence, document, start = [], [], [], 0
         for i, (w, owner) in enumerate(zip(words, owners)):
             at = np.minimum(np.searchsorted(known, w), len(known) - 1)
@@ -110,7 +119,9 @@ class ToxicityModel:
             weight -= size * mean / (1 - 0.9 ** step)
             # the penalty takes the same from all weights and leaves most at 0
             weight[:-1] = np.sign(weight[:-1]) * np.maximum(np.abs(weight[:-1]) - size[:-1] * PENALTY, 0)
-        return cls(known, weight[:-1], float(weight[-1]))
+        added = np.logaddexp(0, np.bincount(sentence, weight[column], minlength=start) + weight[-1])
+        clean = toxic[document] == 0
+        return cls(known, weight[:-1], float(weight[-1]), UNSEEN * float(added[clean].mean()) if clean.any() else 0.0)
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """The document's probability and its offending sentences (probability 0.5 or more)."""
@@ -123,7 +134,9 @@ class ToxicityModel:
         chance = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
         offending = [{"start": spans[i][0], "end": spans[i][1], "score": float(chance[i])}
                      for i in np.flatnonzero(chance >= 0.5)]
-        return float(-np.expm1(-np.logaddexp(0, odds).sum())), offending
+        added = np.logaddexp(0, odds)
+        # a document is at least as toxic as its worst sentence
+        return float(-np.expm1(-max(added.max(), added.sum() - self.usual * (len(added) - 1)))), offending
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
