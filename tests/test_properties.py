@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, factors, features, forest, interactions, similarity
-from cartwheel.operators.topk import blocked_top_k
+from cartwheel.operators.topk import _likely_best, blocked_top_k, nearest_items, pairwise_scores
 from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
 from cartwheel.sources.events import EVENT_COLUMNS
@@ -221,3 +221,19 @@ def test_item_vectors_are_unit(spark):
         F.sqrt(F.aggregate(F.transform("vector", lambda v: v * v), F.lit(0.0),
                            lambda a, b: a + b)).alias("n")).toPandas()
     assert np.allclose(norms.n, 1.0, atol=1e-9)
+
+
+@pytest.mark.parametrize("measure", ["dot", "euclidean"])
+def test_items_left_out_of_a_search_are_never_among_the_best(measure):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 6))
+    items = centres[rng.integers(0, 40, 5000)] + rng.normal(size=(5000, 6)) * 0.1
+    items[::7] = items[0]  # copies tie, and the smaller id wins
+    queries, ids = items[rng.choice(5000, 150, False)], rng.permutation(5000)
+    found = {int(r): (ids[near], scores) for r, near, scores in nearest_items(queries, items, ids, 20, measure)}
+    assert sorted(found) == list(range(150))
+    for r, scores in enumerate(pairwise_scores(queries, items, measure)):
+        best = np.lexsort((ids, -scores if measure == "dot" else scores))[:20]
+        assert found[r][0].tolist() == ids[best].tolist() and found[r][1].tolist() == scores[best].tolist()
+    likely = [len(near) for _, group in _likely_best(queries, items, 20, measure == "dot") for near in group]
+    assert np.median(likely) < 1000
