@@ -42,19 +42,20 @@ def sample_ladder(spark: SparkSession, events: DataFrame, out_dir: str, fraction
                   seed: int = 777) -> DataFrame:
     """Write one Parquet sample per fraction under ``<out>/sample=<f>``, skipping existing ones.
 
-    All missing samples are written by one job: each row is sent to every sample whose
-    fraction exceeds its draw.  Returns ``fraction, nominal_rows, actual_rows, path``; the
-    actual sizes are counted from the written files.
+    Missing samples are written from the largest to the smallest, each drawn from the one before,
+    so they are nested and no row is sorted or shuffled to reach its sample.  Returns ``fraction,
+    nominal_rows, actual_rows, path``; the actual sizes are counted from the written files.
     """
     todo = [f for f in fractions if not path_exists(spark, f"{out_dir}/sample={_label(f)}")]
-    drawn = _draw(events, seed)
-    if todo:
-        targets = F.array(*[F.struct(F.lit(f).alias("f"), F.lit(_label(f)).alias("l")) for f in todo])
-        hits = F.filter(targets, lambda t: F.col("_u") < t["f"])
-        (drawn.withColumn("_t", F.explode(hits))
-         .select(*events.columns, F.col("_t.l").alias("sample"))
+    source, share = events, 1.0
+    for place, f in enumerate(sorted(set(todo), reverse=True)):
+        # seeds lie far apart, as Spark adds the partition's number to them
+        (source.filter(F.rand(seed + place * 1_000_003) < f / share).withColumn("sample", F.lit(_label(f)))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("sample").parquet(out_dir))
+        if not path_exists(spark, f"{out_dir}/sample={_label(f)}"):
+            break  # no row was drawn, so the smaller samples are empty too
+        source, share = spark.read.schema(events.schema).parquet(f"{out_dir}/sample={_label(f)}"), f
     total = events.count()
     written = spark.read.parquet(out_dir).groupBy("sample").agg(
         F.count(F.lit(1)).alias("actual_rows"))

@@ -31,6 +31,16 @@ def test_ladder_sizes_and_skip(spark, scratch):
     assert abs(again[0.5].actual_rows - total / 2) <= 5 * math.sqrt(total / 4) + 1
 
 
+def test_ladder_draws_each_sample_from_the_next_larger_one(spark, scratch):
+    ev = load_events(spark, data_dir("sf0.01")).limit(3000)
+    out = f"{scratch}/nested"
+    rows = sampling.sample_ladder(spark, ev, out, [1e-9, 1e-8, 0.3, 0.6, 0.9]).orderBy("fraction").collect()
+    assert [r.actual_rows for r in rows[:2]] == [0, 0]  # nothing was drawn
+    samples = [spark.read.parquet(r.path) for r in rows[2:]]
+    for small, large in zip(samples, samples[1:]):
+        assert small.count() < large.count() and small.exceptAll(large).count() == 0
+
+
 def test_growth_is_nested_and_exact_at_one(spark):
     ev = load_events(spark, data_dir("odd"))
     rows = sampling.sample_growth(ev).orderBy("fraction").collect()
