@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import cleaning, factors, features, forest, interactions, similarity
+from cartwheel.operators import cleaning, factors, features, forest, interactions, similarity, topk
 from cartwheel.operators.topk import _likely_best, blocked_top_k, nearest_items, pairwise_scores
 from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
@@ -237,3 +237,20 @@ def test_items_left_out_of_a_search_are_never_among_the_best(measure):
         assert found[r][0].tolist() == ids[best].tolist() and found[r][1].tolist() == scores[best].tolist()
     likely = [len(near) for _, group in _likely_best(queries, items, 20, measure == "dot") for near in group]
     assert np.median(likely) < 1000
+
+
+def test_queries_of_zeros_are_answered_without_scoring_all_items(monkeypatch):
+    rng = np.random.default_rng(6)
+    items, ids = rng.random((3000, 6)), rng.permutation(3000)
+    queries = np.zeros((40, 6))
+    queries[::4] = rng.random((10, 6))
+    scored = []
+
+    def counted(q, x, measure):
+        scored.append(len(q) * len(x))
+        return pairwise_scores(q, x, measure)
+    monkeypatch.setattr(topk, "pairwise_scores", counted)
+    found = {int(r): ids[near].tolist() for r, near, _ in nearest_items(queries, items, ids, 20, "dot")}
+    for r, scores in enumerate(pairwise_scores(queries, items, "dot")):
+        assert found[r] == ids[np.lexsort((ids, -scores))[:20]].tolist()
+    assert len(found) == 40 and sum(scored) < 40 * 300
