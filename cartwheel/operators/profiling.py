@@ -154,9 +154,15 @@ def single_category_products(events: DataFrame) -> DataFrame:
 
 
 def coded_category_count(events: DataFrame) -> DataFrame:
-    """Category ids whose representative (earliest) row has a code, and all category ids."""
-    rep = (events.filter(F.col("category_id").isNotNull())
-           .groupBy("category_id").agg(first_row(EVENT_COLUMNS).alias("_r")))
+    """Category ids whose representative (earliest) row has a code, and all category ids.
+
+    The first columns up to the code settle which code comes first.  The log is reduced to the
+    earliest time of each combination of the others, so that no task sorts its part of the log.
+    """
+    order = EVENT_COLUMNS[:EVENT_COLUMNS.index("category_code") + 1]
+    earliest = (events.filter(F.col("category_id").isNotNull())
+                .groupBy(*order[1:]).agg(F.min("event_time").alias("event_time")))
+    rep = earliest.groupBy("category_id").agg(first_row(order).alias("_r"))
     return rep.agg(count_if(present_text("_r.category_code")).alias("n_categories"),
                    F.count(F.lit(1)).alias("n_ids"))
 

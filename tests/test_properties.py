@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.operators import cleaning, factors, features, forest, interactions, similarity, topk
+from cartwheel.operators import cleaning, factors, features, forest, interactions, profiling, similarity, topk
 from cartwheel.operators.topk import _likely_best, blocked_top_k, nearest_items, pairwise_scores
 from cartwheel.plans import recommend as jobs
 from cartwheel.plans.tables import events as load_events
@@ -254,3 +254,11 @@ def test_queries_of_zeros_are_answered_without_scoring_all_items(monkeypatch):
     for r, scores in enumerate(pairwise_scores(queries, items, "dot")):
         assert found[r] == ids[np.lexsort((ids, -scores))[:20]].tolist()
     assert len(found) == 40 and sum(scored) < 40 * 300
+
+
+@pytest.mark.parametrize("step", [profiling.coded_category_count])
+def test_the_log_is_reduced_before_rows_are_sorted(events, step):
+    plan = step(events)._jdf.queryExecution().sparkPlan().toString().splitlines()
+    steps = [line for line in plan if "Aggregate" in line]
+    # the last line is the step next to the log
+    assert "HashAggregate" in steps[-1] and any("SortAggregate" in line for line in steps)
