@@ -38,25 +38,27 @@ def _shop_rates(df: DataFrame) -> DataFrame:
 
 def _product_aggregate(capped: DataFrame) -> DataFrame:
     """One row per product with its representative (earliest) row kept as ``_rep``."""
-    return (capped.filter(F.col("product_id").isNotNull())
-            .groupBy("product_id")
-            .agg(first_row(EVENT_COLUMNS).alias("_rep"), *_funnel_aggs(),
-                 F.avg(clean_number("price")).alias("price"),
-                 F.min("event_time").alias("first_date"), F.max("event_time").alias("last_date")))
+    return _products_from_pairs(_pair_aggregate(capped))
 
 
 def _pair_aggregate(capped: DataFrame) -> DataFrame:
     """One row per (category id, product id), NULL keys included: the only scan of the log.
 
-    Carries the pair's earliest row, funnel counts, price sum and count (NaN and NULL left
-    out) and first/last time, which is enough to derive products, categories and the
-    shop-wide priors without reading the events again.
+    Carries the pair's earliest row up to its price, funnel counts, price sum and count (NaN and
+    NULL left out) and first/last time, which is enough to derive products, categories and the
+    shop-wide priors without reading the events again.  Events that differ only in time, user and
+    session are summed up first, so that no task sorts its part of the log.
     """
-    price = clean_number("price")
-    return capped.groupBy("category_id", "product_id").agg(
-        first_row(EVENT_COLUMNS).alias("_rep"), *_funnel_aggs(),
-        F.sum(price).alias("_price_sum"), F.count(price).alias("_price_n"),
-        F.min("event_time").alias("first_date"), F.max("event_time").alias("last_date"))
+    price, rows, kind = clean_number("price"), F.col("_rows"), F.col("event_type")
+    order = EVENT_COLUMNS[:EVENT_COLUMNS.index("price") + 1]
+    alike = capped.groupBy(*order[1:]).agg(
+        F.min("event_time").alias("event_time"), F.max("event_time").alias("last_date"),
+        F.count(F.lit(1)).alias("_rows"), F.sum(price).alias("_price_sum"), F.count(price).alias("_price_n"))
+    funnel = [F.sum(F.when(kind == name, rows).otherwise(0)).alias(f"{name}s") for name in ("view", "cart", "purchase")]
+    return alike.groupBy("category_id", "product_id").agg(
+        first_row(order).alias("_rep"), *funnel,
+        F.sum("_price_sum").alias("_price_sum"), F.sum("_price_n").alias("_price_n"),
+        F.min("event_time").alias("first_date"), F.max("last_date").alias("last_date"))
 
 
 def _products_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -110,9 +112,7 @@ def category_features(capped: DataFrame, compat: bool = False,
     a best-selling product is combined on the map side.  ``compat=True`` keeps only
     categories that hold some product's representative row (an inner join).
     """
-    pairs = (capped.filter(F.col("category_id").isNotNull())
-             .groupBy("category_id", "product_id")
-             .agg(first_row(EVENT_COLUMNS).alias("_rep"), *_funnel_aggs()))
+    pairs = _pair_aggregate(capped.filter(F.col("category_id").isNotNull()))
     cats = pairs.groupBy("category_id").agg(
         F.min("_rep").alias("_rep"), F.count("product_id").alias("number_of_products"),
         *[F.sum(c).cast("long").alias(c) for c in FUNNEL])

@@ -256,7 +256,7 @@ def test_queries_of_zeros_are_answered_without_scoring_all_items(monkeypatch):
     assert len(found) == 40 and sum(scored) < 40 * 300
 
 
-@pytest.mark.parametrize("step", [profiling.coded_category_count])
+@pytest.mark.parametrize("step", [profiling.coded_category_count, features._pair_aggregate])
 def test_the_log_is_reduced_before_rows_are_sorted(events, step):
     plan = step(events)._jdf.queryExecution().sparkPlan().toString().splitlines()
     steps = [line for line in plan if "Aggregate" in line]
