@@ -262,3 +262,27 @@ def test_the_log_is_reduced_before_rows_are_sorted(events, step):
     steps = [line for line in plan if "Aggregate" in line]
     # the last line is the step next to the log
     assert "HashAggregate" in steps[-1] and any("SortAggregate" in line for line in steps)
+
+
+@pytest.mark.parametrize("item_block", [1000, 50])
+def test_search_brings_columns_along(spark, item_block):
+    rng = np.random.default_rng(8)
+    q, x = rng.random((20, 3)), rng.random((120, 3))
+    level = [None if i % 3 == 0 else float(i) for i in range(20)]
+    price = [None if i % 4 == 0 else float("nan") if i % 4 == 1 else i / 2 for i in range(120)]
+    known = [None if i == 5 else [int(j) for j in rng.choice(120, 40, replace=False)] for i in range(20)]
+    users = spark.createDataFrame([(i, v.tolist(), level[i], known[i]) for i, v in enumerate(q)],
+                                  "id long, vector array<double>, level double, known array<long>")
+    items = spark.createDataFrame([(i, v.tolist(), price[i]) for i, v in enumerate(x)],
+                                  "pid long, vector array<double>, price double")
+
+    def search(**more):
+        found = blocked_top_k(users, items, "id", "pid", 9, query_block=8, item_block=item_block,
+                              query_columns=["level"], item_columns=["price"], listed="known", **more)
+        return {(r.id, r["rank"]): (r.pid, r.level, str(r.price), r.asDict().get("known")) for r in found.collect()}
+    best = np.argsort(-(q @ x.T), axis=1)[:, :9]
+    expected = {(u, n + 1): (p, level[u], str(price[p]), p in (known[u] or []))
+                for u, row in enumerate(best.tolist()) for n, p in enumerate(row)}
+    assert search() == expected
+    # ranks are those among all items
+    assert search(only_listed=True) == {at: (*row[:3], None) for at, row in expected.items() if row[3]}
