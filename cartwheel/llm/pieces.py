@@ -1,4 +1,4 @@
-"""SentencePiece models run by the ``tokenizers`` library, which encodes batches in threads."""
+"""SentencePiece models run by the ``tokenizers`` library, word by word."""
 
 from __future__ import annotations
 
@@ -20,7 +20,6 @@ from cartwheel.llm.text import returning_memory
 SPACE = "▁"  # the mark that stands for a space inside pieces
 NORMAL, CONTROL, USER_DEFINED, BYTE = 1, 3, 4, 6  # types of pieces
 BATCH = 256  # texts encoded at once
-WORDS = 4096  # new words encoded at once; each takes about a kilobyte until its ids are kept
 KNOWN_WORDS = 200_000
 
 
@@ -69,16 +68,15 @@ class PieceCodec:
         return SPACE + text if text and self.rules.add_dummy_prefix else text
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Token ids of each text.  The distinct new words of all texts are encoded in
-        multithreaded batches; a bounded table keeps the ids of words seen before."""
+        """Token ids of each text.  A bounded table keeps the ids of words seen before.
+
+        New words are encoded one by one: batches would start threads, whose memory a worker keeps,
+        and Spark runs a task on each core anyway."""
         cut = [self.words.findall(self._normal(text)) for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(cut)).difference(self.known))
-        for start in range(0, len(new), WORDS):
-            part = new[start:start + WORDS]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = array("i", found.ids).tobytes()
+        for word in set(chain.from_iterable(cut)).difference(self.known):
+            self.known[word] = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
                 for words in cut]
 
