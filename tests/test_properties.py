@@ -286,3 +286,14 @@ def test_search_brings_columns_along(spark, item_block):
     assert search() == expected
     # ranks are those among all items
     assert search(only_listed=True) == {at: (*row[:3], None) for at, row in expected.items() if row[3]}
+
+
+def test_a_search_for_listed_items_passes_over_queries_without_any():
+    rng = np.random.default_rng(9)
+    items, ids, queries = rng.normal(size=(6000, 6)), rng.permutation(6000), rng.normal(size=(200, 6))
+    scores = pairwise_scores(queries, items, "dot")
+    best = [np.lexsort((ids, -row))[:20] for row in scores]
+    # every fourth query wants the last of its best items and a poor one, the others poor ones alone
+    wanted = [np.array([row.argmin(), *(near[-1:] if r % 4 == 0 else [])]) for r, (row, near) in enumerate(zip(scores, best))]
+    found = {int(r): near.tolist() for r, near, _ in nearest_items(queries, items, ids, 20, "dot", wanted)}
+    assert found == {r: best[r].tolist() for r in range(0, 200, 4)}
