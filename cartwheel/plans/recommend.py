@@ -245,9 +245,11 @@ def hybrid_recommendations(spark, data_dir):
     products, neighbours = _products_and_neighbours(spark, data_dir)
     wanted = requests.select("user_id", F.col("product_id").alias("anchor_id")).distinct().join(
         neighbours.select("anchor_id", "product_id"), "anchor_id")
-    personal = _scored_candidates(spark, data_dir, products, wanted, listed="wanted", only_listed=True)
+    out = run_dir(spark, "personal_scores", table_path(data_dir, "shop_events"), table_path(data_dir, "rec_requests"))
+    # few candidates are left: once they are written, Spark need not shuffle all similar items to join them
+    write_new(_scored_candidates(spark, data_dir, products, wanted, listed="wanted", only_listed=True), out)
     return recommend.hybrid_recommendations(
-        requests, recommend.rerank_similar_items(neighbours, products), personal, k=10)
+        requests, recommend.rerank_similar_items(neighbours, products), spark.read.parquet(out), k=10)
 
 
 def _landed(spark, data_dir):
