@@ -137,8 +137,11 @@ def cap_session_carts(events: DataFrame) -> DataFrame:
 
 def first_carts(carts: DataFrame) -> DataFrame:
     """The earliest cart event of each product, user and session, as ``cap_session_carts`` keeps it."""
-    kept = carts.groupBy("product_id", "user_id", "user_session").agg(first_row(EVENT_COLUMNS).alias("_r"))
-    return kept.select(*[F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS])
+    keys = ["product_id", "user_id", "user_session"]
+    # keys are the same in the whole group, so the order needs no second copy of them
+    rest = [c for c in EVENT_COLUMNS if c not in keys]
+    kept = carts.groupBy(*keys).agg(first_row(rest).alias("_r"))
+    return kept.select(*[F.col(c) if c in keys else F.col(f"_r.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def write_capped_events(events: DataFrame, path: str) -> DataFrame:
