op3_document_fingerprints: find the rare windows of many texts together

Symptom: fingerprinting spent most of its time in Python, far more than hashing and comparing the texts needs.
Evidence: each text of a few thousand bytes went through about a hundred NumPy calls on tiny arrays, three times over; over 0.10 GB of documents that took 719 Python CPU seconds a GB (872 task seconds a GB in all).
Fix: neighbouring short texts are joined into groups of up to 64 KB, and windows that would cross from one text to the next are left out; fingerprints stay the same to the last bit.
Effect: at 0.6 GB of input CPU 1184 -> 704 s, shuffle 0.83 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 26 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 9002 -> 4611 s, shuffle 8.33 -> 8.33 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 12.12 GB, longest task 72 -> 37 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 845 -> 450 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,7 +8,7 @@ filters.  Texts that share passages share filter bits, beyond what chance explai
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,20 +25,26 @@ BINS = 1024        # steps of entropy
 FILTER_BITS = 2048
 FILTER_FEATURES = 160
 HASHES = 5
-PIECE = 1 << 20
+PIECE = 1 << 20    # a longer text is looked at in pieces of so many bytes
+GROUP = 1 << 16    # shorter texts are looked at together, up to so many bytes
 
+_AROUND = WINDOW + NEIGHBOURS - 1  # bytes of a neighbourhood
 _C = np.arange(WINDOW + 1)
 _WEIGHT = _C * np.log2(np.maximum(_C, 1))
 _GAIN = np.diff(_WEIGHT)  # what one more equal byte adds to the sum of count * log(count)
 
 
 def entropy_bins(data: np.ndarray) -> np.ndarray:
-    """The entropy of every window of a byte array, in steps from 0 to BINS - 1."""
+    """The entropy of every window of a byte array, in steps from 0 to BINS - 1.
+
+    No entropy that a window can have is near a border of two steps, so rounding in the running sum
+    never shows, and a window has the same step wherever the array starts.
+    """
     if len(data) < WINDOW:
         return np.empty(0, np.int64)
     ahead, behind = np.zeros(len(data), np.uint8), np.zeros(len(data), np.uint8)
     for d in range(1, WINDOW):
-        same = data[d:] == data[:-d]
+        same = (data[d:] == data[:-d]).view(np.uint8)
         ahead[:-d] += same
         behind[d:] += same
     change = _GAIN[behind[WINDOW:]] - _GAIN[ahead[:-WINDOW]]
@@ -48,16 +54,44 @@ def entropy_bins(data: np.ndarray) -> np.ndarray:
     return np.clip((share * BINS).round().astype(np.int64), 0, BINS - 1)
 
 
+def _groups(texts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Neighbouring texts of at most GROUP bytes together; a longer text is a group of its own.
+
+    NumPy takes about as long for a short array as for one of some thousand bytes.
+    """
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > GROUP:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
+
+
+def _join(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Joins texts of at least ``length`` bytes each.
+
+    Returns the bytes, the end of each text, and the starts of passages of ``length`` bytes that
+    lie in two texts.
+    """
+    ends = np.cumsum([len(text) for text in texts])
+    crossing = (ends[:-1, None] - np.arange(1, length)).ravel()
+    return np.frombuffer(b"".join(texts), np.uint8), ends, crossing
+
+
 def fit_rarity(docs: DataFrame) -> np.ndarray:
     """How many windows of the whole corpus have each entropy, as ranks (0: the rarest)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BINS, np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                for at in range(0, len(data), PIECE):
-                    total += np.bincount(entropy_bins(data[at:at + PIECE + WINDOW - 1]),
-                                         minlength=BINS)
+            texts = ((text.as_py() or "").encode() for text in batch.column("text"))
+            for group in _groups(text for text in texts if len(text) >= WINDOW):
+                data, _, crossing = _join(group, WINDOW)
+                for at in range(0, len(data), PIECE):  # joined texts are one piece
+                    bins = entropy_bins(data[at:at + PIECE + WINDOW - 1])
+                    total += np.bincount(np.delete(bins, crossing), minlength=BINS)
         yield pa.RecordBatch.from_arrays([pa.array(range(BINS), pa.int32()), pa.array(total)],
                                          ["bin", "windows"])
     rows = (docs.select("text").mapInArrow(count, "bin int, windows long")
@@ -68,32 +102,53 @@ def fit_rarity(docs: DataFrame) -> np.ndarray:
     return np.argsort(np.argsort(windows, kind="stable"), kind="stable")
 
 
-def _features(data: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+def _marks(data: np.ndarray, rarity: np.ndarray, crossing: np.ndarray | tuple = ()) -> np.ndarray:
+    """How many neighbourhoods, without those ``crossing``, have their rarest window at each byte."""
+    bins = entropy_bins(data)
+    rank = (rarity[bins] << 32) | np.arange(len(bins))
+    reach = 1
+    while reach < NEIGHBOURS and len(rank) > reach:
+        rank = np.minimum(rank[:-reach], rank[reach:])
+        reach *= 2
+    if len(crossing):
+        rank = np.delete(rank, crossing)
+    return np.bincount(rank & 0xFFFFFFFF, minlength=len(data))
+
+
+def _features(raw: bytes, rarity: np.ndarray) -> np.ndarray:
     """Starts of the windows that are the rarest of their neighbourhoods often enough."""
-    starts = []
-    step = PIECE
-    for at in range(0, max(len(data) - WINDOW + 1, 0), step):
-        bins = entropy_bins(data[at:at + step + WINDOW + NEIGHBOURS - 2])
-        rank = (rarity[bins] << 32) | np.arange(len(bins))
-        reach = 1
-        while reach < NEIGHBOURS and len(rank) > reach:
-            rank = np.minimum(rank[:-reach], rank[reach:])
-            reach *= 2
-        place, marks = np.unique(rank & 0xFFFFFFFF, return_counts=True)
-        starts.append(at + place[marks >= min(MARKS, marks.max())])
-    return np.unique(np.concatenate(starts)) if starts else np.empty(0, np.int64)
-
-
-def fingerprint(text: str | None, rarity: np.ndarray) -> str:
+    data, starts = np.frombuffer(raw, np.uint8), [np.empty(0, np.int64)]
+    for at in range(0, len(data) - WINDOW + 1, PIECE):
+        marks = _marks(data[at:at + PIECE + _AROUND - 1], rarity)
+        starts.append(at + np.flatnonzero(marks >= min(MARKS, marks.max())))
+    return np.unique(np.concatenate(starts))
+
+
+def _features_of_group(texts: list[bytes], rarity: np.ndarray) -> list[np.ndarray]:
+    """The ``_features`` of each text, found together for all that have a whole neighbourhood."""
+    joined = [text for text in texts if len(text) >= _AROUND]
+    if len(joined) < 2:
+        return [_features(text, rarity) for text in texts]
+    data, ends, crossing = _join(joined, _AROUND)
+    marks = _marks(data, rarity, crossing)
+    begins = np.concatenate([[0], ends[:-1]])
+    enough = np.minimum(MARKS, np.maximum.reduceat(marks, begins))
+    starts = np.flatnonzero(marks >= np.repeat(enough, ends - begins))
+    each = zip(np.split(starts, np.searchsorted(starts, ends[:-1])), begins)
+    return [np.subtract(*next(each)) if len(text) >= _AROUND else _features(text, rarity) for text in texts]
+
+
+def fingerprint(text: str | None, rarity: np.ndarray, starts: np.ndarray | None = None) -> str:
     """The fingerprint of a text: its Bloom filters in base64.  Empty for an empty text.
 
     A short text is described by small windows as well, as an edit may hit all its large ones.
+    ``starts`` are those of the text's rarest windows, if they have been found already.
     """
     raw = (text or "").encode()
     if not raw:
         return ""
-    starts = _features(np.frombuffer(raw, np.uint8), rarity).tolist()
-    parts = [raw[s:s + WINDOW] for s in starts] or [raw]
+    starts = _features(raw, rarity) if starts is None else starts
+    parts = [raw[s:s + WINDOW] for s in starts.tolist()] or [raw]
     if len(raw) < SHORT_TEXT:
         parts += [raw[s:s + SHORT_WINDOW] for s in range(len(raw) - SHORT_WINDOW + 1)]
     hashes = np.array(list(dict.fromkeys(map(xxh3_64_intdigest, parts))), np.uint64)
@@ -139,8 +194,11 @@ def fingerprints(docs: DataFrame, rarity: np.ndarray, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = pa.array([fingerprint(x.as_py(), rarity) for x in batch.column(text)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], [*batch.schema.names, name])
+            groups = _groups((x.as_py() or "").encode() for x in batch.column(text))
+            starts = (s for group in groups for s in _features_of_group(group, rarity))
+            made = [fingerprint(x.as_py(), rarity, s) for x, s in zip(batch.column(text), starts)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(made, pa.string())],
+                                             [*batch.schema.names, name])
     return docs.mapInArrow(run, f"{docs._jdf.schema().toDDL()}, {name} string")
 
 
