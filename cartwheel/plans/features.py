@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning, features, history
 from cartwheel.plans.tables import events, table_path
@@ -99,18 +100,27 @@ def user_top_category_views(spark, data_dir):
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job: cap carts once, write products, categories, users and enriched events.
 
-    The capped log is written first, in one pass over the raw log, and read back for the four
-    tables.  Returns the row count of each table.
+    The capped log is written first, in one pass over the raw log.  Each table then starts from
+    those written before it: relative prices come from the products table, users from the enriched
+    events.  Returns the row count of each table.
     """
     source = table_path(data_dir, "shop_events")
     out = run_dir(spark, "feature_tables", source)
     capped = cleaning.write_capped_events(events(spark, data_dir), f"{out}/capped_events")
     tables = features.feature_tables(capped, cap_carts=False)  # capped already
-    counts = []
-    for name in ("products", "categories", "users", "enriched_events"):
-        write_new(tables[name], f"{out}/{name}")
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counts = {}
+
+    def written(name, df):
+        rows = Observation()  # counts while writing
+        write_new(df.observe(rows, F.count(F.lit(1)).alias("rows")), f"{out}/{name}")
+        counts[name] = rows.get["rows"]
+        return spark.read.parquet(f"{out}/{name}")
+    products = written("products", tables["products"])
+    written("categories", tables["categories"])
+    enriched = written("enriched_events", features.enriched_events(capped, products))
+    written("users", features.user_features(enriched))
+    names = ("products", "categories", "users", "enriched_events")
+    return spark.createDataFrame([(name, counts[name]) for name in names], "table_name string, rows bigint")
 
 
 def build_user_view_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

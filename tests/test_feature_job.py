@@ -26,26 +26,30 @@ def test_written_cap_equals_the_lazy_one(spark, scratch):
         assert same_rows(written, cleaning.cap_session_carts(part))
 
 
-def test_feature_job_scans_the_raw_log_once(spark, monkeypatch):
-    scans = []
-
-    def count_scans(plan):
-        scans.append(plan.toString().count("shop_events.parquet"))
+def test_feature_job_scans_the_raw_log_once(spark, monkeypatch, scratch):
+    plans = []
     frame = type(spark.range(1))
     write, checkpoint = DataFrameWriter.parquet, frame.checkpoint
 
     def counted_write(self, *args, **options):
-        count_scans(self._df._jdf.queryExecution().executedPlan())
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
         return write(self, *args, **options)
 
     def counted_checkpoint(self, *args, **options):
-        count_scans(self._jdf.queryExecution().executedPlan())
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
         return checkpoint(self, *args, **options)
     monkeypatch.setattr(DataFrameWriter, "parquet", counted_write)
     monkeypatch.setattr(frame, "checkpoint", counted_checkpoint)
     got = {r.table_name: r.rows for r in features.build_feature_tables(spark, data_dir("odd")).collect()}
-    assert len(scans) >= 8 and sum(scans) == 1
+    assert len(plans) >= 8 and sum(plan.count("shop_events.parquet") for plan in plans) == 1
+    # quartiles are found once, and only one plan joins the events with relative prices
+    assert sum("percentile_approx(" in plan for plan in plans) == 1
+    assert sum("Join" in plan and "user_session" in plan for plan in plans) == 1
+    assert [("Join" in plan) for plan in plans if "distinct_products_viewed" in plan] == [False]
     monkeypatch.undo()
+    log = events(spark, data_dir("odd")).limit(0)
+    log.write.parquet(f"{scratch}/shop_events.parquet")
+    assert [r.rows for r in features.build_feature_tables(spark, scratch).collect()] == [0] * 4
     jobs = {"products": features.smooth_product_rates, "categories": features.category_features,
             "users": features.user_features, "enriched_events": features.enriched_events}
     expected = {name: job(spark, data_dir("odd")) for name, job in jobs.items()}
