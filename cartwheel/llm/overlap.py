@@ -162,12 +162,12 @@ def overlap_components(docs: DataFrame, width: int = 4, percent: int = 85) -> Da
     links = scratch.keep(_verify(first, grams, percent))
     roots = scratch.keep(components(links, scratch))
 
-    placed = (rare.join(roots, "node", "left")
+    placed = (rare.select("node", F.explode("rare").alias("gram")).join(roots, "node", "left")
               .withColumn("root", F.coalesce("root", "node")))
-    spread = placed.withColumn("gram", F.explode("rare"))
-    mixed = (spread.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    mixed = (placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .filter("low != high").select("gram"))
-    spread = scratch.keep(spread.join(mixed, "gram"))
+    # a set's list of n-grams follows only those of them that are left, not each one
+    spread = scratch.keep(placed.join(mixed, "gram").join(rare, "node"))
     second = (spread.alias("a").join(spread.alias("b"), "gram")
               .filter((F.col("a.node") < F.col("b.node")) & (F.col("a.root") != F.col("b.root"))
                       & _can_link(F.least("a.shared", "b.shared"), percent)

@@ -1,6 +1,7 @@
 """Operators that compare documents, against brute force over small tables."""
 
 import math
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -50,6 +51,20 @@ def test_overlap_of_near_copies_and_odd_rows(spark):
     assert overlap_components(docs.limit(0)).count() == 0
 
 
+def test_lists_of_rare_ngrams_are_not_copied_for_each_ngram(spark, monkeypatch):
+    plans, keep = [], Scratch.keep
+
+    def kept(self, df, *options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df, *options)
+    monkeypatch.setattr(Scratch, "keep", kept)
+    base = " ".join(f"w{i}" for i in range(120))
+    docs = spark.createDataFrame([(i, f"{base} {i}") for i in range(5)], "doc_id long, text string")
+    assert {r.component_id for r in overlap_components(docs).collect()} == {0}
+    exploded = re.findall(r"Generate explode\((rare#\d+)\), \[([^]]*)\]", "\n".join(plans))
+    assert exploded and not any(rare in carried for rare, carried in exploded)
+
+
 def test_linked_nodes_of_chains_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(20)] + [(50, i) for i in range(30, 45)]
     links += [(60, 61), (61, 62), (62, 60), (60, 61), (70, 70)]
